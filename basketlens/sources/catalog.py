@@ -70,8 +70,61 @@ def save_report(df: DataFrame, name: str) -> None:
     df.write.mode("overwrite").format("parquet").saveAsTable(name)
 
 
-def rebuild_report(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Drop the previous report, store ``df`` under ``name`` and return the table."""
+
+
+# --- Path-backed tables -------------------------------------------------------
+# Reports are written to a folder and registered as external tables. The
+# data outlives the session's catalog, so a job restarted in a new session
+# finds (and replaces) what an earlier run stored instead of failing on an
+# existing location.
+
+def store_root(spark: SparkSession) -> str:
+    """Folder under the session's warehouse where this package stores tables."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/basketlens"
+
+
+def table_location(spark: SparkSession, name: str, root: str | None = None) -> str:
+    root = root or store_root(spark)
+    return f"{root}/{name.replace('.', '/')}"
+
+
+def ensure_namespace(spark: SparkSession, name: str, root: str | None = None) -> None:
+    """Create the database at its folder if it is missing (the current one is kept)."""
+    location = table_location(spark, name, root)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name)} LOCATION '{location}'")
+
+
+def register_table(spark: SparkSession, name: str, location: str,
+                   schema: T.StructType | None = None) -> None:
+    """Register (or refresh) an external Parquet table at ``location``."""
+    if spark.catalog.tableExists(name):
+        spark.catalog.refreshTable(name)
+        return
+    if schema is not None:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE {_quote(name)} ({columns}) USING parquet LOCATION '{location}'")
+    else:
+        spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION '{location}'")
+
+
+def write_table(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Replace the table ``name`` with ``df`` (drop, write, register) and return it.
+
+    Rerunning leaves exactly one copy; the table survives a new session.
+    """
+    location = table_location(spark, name, root)
     drop_report(spark, name)
-    save_report(df, name)
+    df.write.mode("overwrite").parquet(location)
+    register_table(spark, name, location)
     return spark.table(name)
+
+
+def create_typed_table(spark: SparkSession, name: str, schema: T.StructType,
+                       root: str | None = None) -> str:
+    """Create an empty typed table at its folder unless it exists; return the folder."""
+    location = table_location(spark, name, root)
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({columns}) "
+                  f"USING parquet LOCATION '{location}'")
+    return location
