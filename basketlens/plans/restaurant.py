@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import retail
+from basketlens.operators import models, retail
 from basketlens.sources.tables import load_restaurant
 
 
@@ -111,3 +111,8 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def menu_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return retail.menu_name_collisions(load_restaurant(spark, data_dir).menu)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = load_restaurant(spark, data_dir)
+    return models.customer_segments(r.sales, r.menu, r.members)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators import campaigns as camp
-from basketlens.operators import funnel, traffic
+from basketlens.operators import approx, baskets, funnel, graph, models, quality, traffic
 from basketlens.sources.lookups import valid_campaigns
 from basketlens.sources.tables import load_web_shop
 
@@ -198,3 +198,63 @@ def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = _shop(spark, data_dir)
     return camp.campaign_product_funnel(shop.events, shop.pages, valid_campaigns(shop.campaigns_raw))
+
+
+# --- Approximate answers and sampling ------------------------------------------
+
+def approx_monthly_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_monthly_visits(_shop(spark, data_dir).events)
+
+
+def approx_distinct_cookies_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_cookies_per_page(_shop(spark, data_dir).events)
+
+
+def approx_visit_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_visit_duration_quantiles(_shop(spark, data_dir).events)
+
+
+def approx_heavy_cookies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_cookies(_shop(spark, data_dir).events)
+
+
+def visit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.sample_visits(_shop(spark, data_dir).events, fraction=0.1)
+
+
+# --- Data quality, graphs, baskets and models ---------------------------------------
+
+def web_events_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return quality.web_events_quality_report(shop.events, shop.pages, shop.event_types, shop.users)
+
+
+def cookie_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.cookie_identity_components(_shop(spark, data_dir).users)
+
+
+def page_rank_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.page_rank_transitions(_shop(spark, data_dir).events)
+
+
+def purchase_reach_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.purchase_reach_probability(_shop(spark, data_dir).events)
+
+
+def cart_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return baskets.cart_product_pairs(shop.events, shop.pages)
+
+
+def cobuy_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return baskets.cobuy_association_rules(shop.events, shop.pages)
+
+
+def purchase_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.purchase_propensity_model(_shop(spark, data_dir).events)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return models.product_recommendations(shop.events, shop.users, shop.pages)
