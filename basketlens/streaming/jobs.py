@@ -244,6 +244,19 @@ def run_product_funnel(spark: SparkSession, source_dir: str, pages: DataFrame, o
 
 
 # --- Event-time windows with a lateness allowance ------------------------------------
+# Watermarks need instants; event times are wall-clock times without a zone.
+# They are mapped to instants as if they were UTC and back, which keeps the
+# hour boundaries independent of the session time zone.
+
+_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _utc_instant(wall_clock: F.Column) -> F.Column:
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, wall_clock))
+
+
+def _wall_clock(instant: F.Column) -> F.Column:
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _EPOCH)
 
 def run_hourly_traffic_watermarked(spark: SparkSession, source_dir: str, out_dir: str,
                                    checkpoint_dir: str, lateness: str = "1 hour",
@@ -256,12 +269,13 @@ def run_hourly_traffic_watermarked(spark: SparkSession, source_dir: str, out_dir
     """
     hourly = (event_stream(spark, source_dir, max_files_per_trigger)
               .where(F.col("event_time").isNotNull())
-              .withWatermark("event_time", lateness)
-              .groupBy(F.window("event_time", "1 hour"))
+              .withColumn("_instant", _utc_instant(F.col("event_time")))
+              .withWatermark("_instant", lateness)
+              .groupBy(F.window("_instant", "1 hour"))
               .agg(F.count(F.lit(1)).alias("events"),
                    F.approx_count_distinct("visit_id", 0.01).alias("visits"))
-              .select(F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"), "events", "visits"))
+              .select(_wall_clock(F.col("window.start")).alias("window_start"),
+                      _wall_clock(F.col("window.end")).alias("window_end"), "events", "visits"))
     path = _path(out_dir, "hourly_traffic")
     query = (hourly.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint_dir).option("path", path)
