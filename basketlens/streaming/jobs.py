@@ -248,15 +248,17 @@ def run_product_funnel(spark: SparkSession, source_dir: str, pages: DataFrame, o
 # They are mapped to instants as if they were UTC and back, which keeps the
 # hour boundaries independent of the session time zone.
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> F.Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _utc_instant(wall_clock: F.Column) -> F.Column:
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, wall_clock))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), wall_clock))
 
 
 def _wall_clock(instant: F.Column) -> F.Column:
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+
 
 def run_hourly_traffic_watermarked(spark: SparkSession, source_dir: str, out_dir: str,
                                    checkpoint_dir: str, lateness: str = "1 hour",
@@ -298,3 +300,50 @@ def run_sales_points(spark: SparkSession, source_dir: str, menu: DataFrame, out_
     path = _path(out_dir, "customer_points")
     _run_upserts(totals, checkpoint_dir, lambda df, b: write_changes(df, b, path))
     return read_current(spark, path, ["customer_id"])
+
+
+# --- Campaign analysis kept current ---------------------------------------------------
+
+def run_campaign_analysis_incremental(spark: SparkSession, source_dir: str, pages: DataFrame,
+                                      users: DataFrame, campaigns: DataFrame, out_dir: str,
+                                      checkpoint_dir: str, max_files_per_trigger: int | None = None,
+                                      codes: EventCodes = DEFAULT_CODES) -> DataFrame:
+    """Keep the campaign analysis table equal to a full rebuild over all rows
+    received so far, touching only the (visit, user) groups a batch changes.
+
+    Events meet the users table on their cookie as they arrive and are
+    aggregated per (visit_id, user_id) in the state store, so each batch
+    emits the complete current summary of exactly the groups it touched. A
+    touched group's rows (one per campaign whose window holds its start) are
+    replaced as a set: a late row that moves the start out of a campaign
+    removes that row, and untouched groups are not read. ``campaigns`` holds
+    parsed campaign rows; ``users`` is the current users table.
+    """
+    from basketlens.operators.campaigns import campaign_visits
+    from basketlens.streaming.upsert import read_row_sets, write_row_sets
+
+    etype = F.col("event_type")
+    links = users.select("user_id", "cookie_id").where(F.col("cookie_id").isNotNull())
+    item = F.when(etype == codes.cart_add,
+                  F.struct(F.col("sequence_number").alias("seq"), F.col("page_name").alias("name")))
+    groups = (event_stream(spark, source_dir, max_files_per_trigger)
+              .where(F.col("cookie_id").isNotNull())
+              .join(links, "cookie_id")
+              .join(pages.select("page_id", "page_name"), "page_id", "left")
+              .groupBy("visit_id", "user_id")
+              .agg(F.min("event_time").alias("visit_start_time"),
+                   count_where(etype == codes.view).alias("page_views"),
+                   count_where(etype == codes.cart_add).alias("cart_adds"),
+                   count_where(etype == codes.impression).alias("impression"),
+                   count_where(etype == codes.click).alias("click"),
+                   F.max(F.when(etype == codes.purchase, 1).otherwise(0)).cast("int").alias("purchase"),
+                   F.collect_list(item).alias("_cart")))
+    keys = ["visit_id", "user_id"]
+    path = _path(out_dir, "campaign_analysis")
+
+    def on_batch(changed: DataFrame, batch_id: int) -> None:
+        summaries = changed.withColumn("cart_products", _cart_string(F.col("_cart"))).drop("_cart")
+        write_row_sets(campaign_visits(summaries, campaigns), changed.select(*keys), keys, batch_id, path)
+
+    _run_upserts(groups, checkpoint_dir, on_batch)
+    return read_row_sets(spark, path, keys)

@@ -48,3 +48,34 @@ def has_data(spark: SparkSession, path: str) -> bool:
 def replace_table(df: DataFrame, path: str) -> None:
     """Write a derived table in full (used for small reports recomputed per batch)."""
     df.write.mode("overwrite").parquet(path)
+
+
+# --- Keyed row sets -------------------------------------------------------------
+# Some tables replace a whole set of rows per key (a visit with one row per
+# matching campaign). Each batch writes, per touched key, its new rows plus a
+# tombstone; the reader keeps the rows of the key's latest batch, so a key
+# whose new set is empty disappears.
+
+TOMBSTONE_COL = "_tombstone"
+
+
+def write_row_sets(rows: DataFrame, touched_keys: DataFrame, keys: list[str], batch_id: int,
+                   path: str) -> None:
+    """Replace the row sets of ``touched_keys`` (columns ``keys``) with ``rows``."""
+    tombs = touched_keys.select(*keys).distinct()
+    for field in rows.schema.fields:
+        if field.name not in keys:
+            tombs = tombs.withColumn(field.name, F.lit(None).cast(field.dataType))
+    out = (rows.withColumn(TOMBSTONE_COL, F.lit(False))
+           .unionByName(tombs.select(*rows.columns).withColumn(TOMBSTONE_COL, F.lit(True))))
+    write_changes(out, batch_id, path)
+
+
+def read_row_sets(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Rows of each key's latest batch (NULL key values compare equal)."""
+    from pyspark.sql import Window
+    stored = spark.read.parquet(path)
+    latest = F.max(BATCH_COL).over(Window.partitionBy(*keys))
+    return (stored.withColumn("_latest", latest)
+            .where((F.col(BATCH_COL) == F.col("_latest")) & ~F.col(TOMBSTONE_COL))
+            .drop("_latest", BATCH_COL, TOMBSTONE_COL))
