@@ -144,7 +144,10 @@ def product_recommendations(events: DataFrame, users: DataFrame, pages: DataFram
                             codes: EventCodes = DEFAULT_CODES, seed: int = 11) -> DataFrame:
     """Top ``k`` products per user from implicit-feedback ALS on cart adds.
 
-    User ids must fit in 32 bits (an ALS requirement); this is checked.
+    Regularisation and confidence scaling were chosen on held-out adds (each
+    user's last add hidden): weaker regularisation overfits the few adds per
+    user and ranks below plain popularity. User ids must fit in 32 bits (an
+    ALS requirement); this is checked.
     """
     ensure_checkpoint_dir(events.sparkSession)
     ratings = cart_add_ratings(events, users, pages, codes)
@@ -152,7 +155,7 @@ def product_recommendations(events: DataFrame, users: DataFrame, pages: DataFram
         raise ValueError("user ids above 2**31-1 cannot be used as ALS ids")
     ratings = ratings.withColumn("user", F.col("user_id").cast("int"))
     als = ALS(userCol="user", itemCol="product_id", ratingCol="adds", implicitPrefs=True,
-              rank=10, maxIter=10, regParam=0.1, alpha=10.0, seed=seed,
+              rank=10, maxIter=10, regParam=1.0, alpha=1.0, seed=seed,
               coldStartStrategy="drop", checkpointInterval=5)
     model = als.fit(ratings)
     recs = model.recommendForAllUsers(k)
