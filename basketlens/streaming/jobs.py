@@ -11,15 +11,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions import DEFAULT_CODES, DEFAULT_RULES, EventCodes, RetailRules, count_where
 from basketlens.functions.exprs import exact_percent, exact_round2, exact_share
-from basketlens.operators.funnel import _rollup, product_pages
+from basketlens.operators.funnel import product_pages
 from basketlens.operators.quality import late_arrival
 from basketlens.sources import schemas
-from basketlens.streaming.upsert import read_current, replace_table, write_changes
+from basketlens.streaming.upsert import read_current, write_changes
 
 
 # --- Feeds ----------------------------------------------------------------------
@@ -207,40 +207,121 @@ def run_hourly_purchase_rate(spark: SparkSession, source_dir: str, out_dir: str,
             .withColumn("purchase_rate_percent", exact_percent(F.col("purchase_visits"), F.col("visits"))))
 
 
+# Per-visit funnel state: the visit's products with their view and add
+# counts, and whether the visit has purchased.
+_FUNNEL_STATE = "products array<string>, views array<bigint>, adds array<bigint>, buy boolean"
+_FUNNEL_DELTA = ("product string, page_view bigint, cart_adds bigint, "
+                 "abandoned bigint, purchases bigint")
+
+
+def _visit_funnel_deltas(purchase: int, view: int, cart_add: int):
+    """State function: fold a visit's new rows into its state and emit, per
+    product it touches, its new contribution minus its old one.
+
+    Self-contained (plain ints, numpy and pandas only) so Python workers can
+    run it without importing this package.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def contribution(views, adds, buy):
+        single = (adds == 1).astype("int64")
+        return views, adds, single * (0 if buy else 1), single * (1 if buy else 0)
+
+    def update(key, batches, state):
+        counts = {}
+        buy = False
+        if state.exists:
+            products, views, adds, buy = state.get
+            for name, v, a in zip(products, views, adds):
+                counts[name] = [int(v), int(a)]
+        old = {name: list(va) for name, va in counts.items()}
+        old_buy = bool(buy)
+        for pdf in batches:
+            buy = buy or bool((pdf["event_type"] == purchase).any())
+            on_product = pdf[pdf["product"].notna()]
+            grouped = on_product.assign(
+                v=(on_product["event_type"] == view).astype("int64"),
+                a=(on_product["event_type"] == cart_add).astype("int64"),
+            ).groupby("product")[["v", "a"]].sum()
+            for name, v, a in zip(grouped.index, grouped["v"], grouped["a"]):
+                entry = counts.setdefault(name, [0, 0])
+                entry[0] += int(v)
+                entry[1] += int(a)
+        names = sorted(counts)
+        state.update((names, [counts[n][0] for n in names], [counts[n][1] for n in names], bool(buy)))
+        # Products whose counts changed, plus every product when the flag flipped.
+        touched = [n for n in names if n not in old or old[n] != counts[n] or old_buy != buy]
+        if not touched:
+            return
+        now = contribution(np.array([counts[n][0] for n in touched], dtype="int64"),
+                           np.array([counts[n][1] for n in touched], dtype="int64"), bool(buy))
+        before = contribution(np.array([old.get(n, [0, 0])[0] for n in touched], dtype="int64"),
+                              np.array([old.get(n, [0, 0])[1] for n in touched], dtype="int64"), old_buy)
+        yield pd.DataFrame({"product": touched,
+                            "page_view": now[0] - before[0], "cart_adds": now[1] - before[1],
+                            "abandoned": now[2] - before[2], "purchases": now[3] - before[3]})
+
+    return update
+
+
+def _latest_batch(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """Rows of the newest batch partition of ``path`` (optionally older than ``before``)."""
+    from basketlens.streaming.upsert import BATCH_COL, has_data
+    if not has_data(spark, path):
+        return None
+    stored = spark.read.parquet(path)
+    if before is not None:
+        stored = stored.where(F.col(BATCH_COL) < before)
+    newest = stored.agg(F.max(BATCH_COL)).first()[0]
+    if newest is None:
+        return None
+    return stored.where(F.col(BATCH_COL) == newest).drop(BATCH_COL)
+
+
 def run_product_funnel(spark: SparkSession, source_dir: str, pages: DataFrame, out_dir: str,
                        checkpoint_dir: str, max_files_per_trigger: int | None = None,
                        codes: EventCodes = DEFAULT_CODES) -> DataFrame:
     """Keep the per-product funnel report current while events stream in.
 
-    The state is one row per (visit, product) with views, adds and whether
-    the pair's rows include a purchase; purchase rows off product pages are
-    kept under a NULL product so the visit's flag sees them. After every
-    batch the report is recomputed from that compact state, so a purchase
-    arriving after an add moves the pair from abandoned to purchased.
+    Each visit's per-product counts and purchase flag live in the state
+    store (NULL visit id is one visit). When rows of a visit arrive, the
+    visit emits the change of its contribution to each product, so a late
+    purchase moves its single-add pairs from abandoned to purchases. Each
+    batch adds the summed changes to the report (one row per product) and
+    stores the new report under the batch id; a replayed batch rebuilds its
+    report from the previous batch's, so nothing is counted twice. Work per
+    batch follows the visits the batch touches, not the visits seen so far.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     etype = F.col("event_type")
-    pairs = (event_stream(spark, source_dir, max_files_per_trigger)
-             .select("visit_id", "page_id", "event_type")
-             .join(product_pages(pages).select("page_id", "product"), "page_id", "left")
-             .where(F.col("product").isNotNull() | (etype == codes.purchase))
-             .groupBy("visit_id", "product")
-             .agg(count_where(etype == codes.view).alias("views"),
-                  count_where(etype == codes.cart_add).alias("adds"),
-                  F.max(F.when(etype == codes.purchase, 1).otherwise(0)).alias("_buy")))
-    state_path = _path(out_dir, "visit_product_state")
+    rows = (event_stream(spark, source_dir, max_files_per_trigger)
+            .select("visit_id", "page_id", "event_type")
+            .join(product_pages(pages).select("page_id", "product"), "page_id", "left")
+            .where(F.col("product").isNotNull() | (etype == codes.purchase))
+            .select("visit_id", "product", "event_type"))
+    deltas = rows.groupBy("visit_id").applyInPandasWithState(
+        _visit_funnel_deltas(codes.purchase, codes.view, codes.cart_add), _FUNNEL_DELTA, _FUNNEL_STATE, "append", GroupStateTimeout.NoTimeout)
     report_path = _path(out_dir, "product_performance_report")
-
-    def report_from_state() -> DataFrame:
-        state = read_current(spark, state_path, ["visit_id", "product"])
-        flagged = state.withColumn("purchasing", F.max("_buy").over(Window.partitionBy("visit_id")) == 1)
-        return _rollup(flagged.where(F.col("product").isNotNull()), "product", count_repeats=False)
-
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        write_changes(df, batch_id, state_path)
-        replace_table(report_from_state(), report_path)
-
-    _run_upserts(pairs, checkpoint_dir, on_batch)
-    return spark.read.parquet(report_path)
+    measures = ["page_view", "cart_adds", "abandoned", "purchases"]
+
+    def on_batch(changes: DataFrame, batch_id: int) -> None:
+        previous = _latest_batch(spark, report_path, before=batch_id)
+        parts = changes.select("product", *measures)
+        if previous is not None:
+            parts = parts.unionByName(previous.select("product", *measures))
+        report = parts.groupBy("product").agg(*[F.sum(m).cast("long").alias(m) for m in measures])
+        write_changes(report.coalesce(1), batch_id, report_path)
+
+    query = (deltas.writeStream.outputMode("append")
+             .option("checkpointLocation", checkpoint_dir)
+             .foreachBatch(on_batch).trigger(availableNow=True).start())
+    _await(query)
+    report = _latest_batch(spark, report_path)
+    if report is None:
+        return spark.createDataFrame([], _FUNNEL_DELTA)
+    return report
 
 
 # --- Event-time windows with a lateness allowance ------------------------------------
