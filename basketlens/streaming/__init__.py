@@ -11,4 +11,9 @@ Pattern shared by the jobs:
   table partitioned by batch id (``upsert.write_changes``). A replayed batch
   overwrites its own partition, so a restart never doubles a row, and
   ``upsert.read_current`` resolves the latest value of every key.
+* Tables whose rows per key form a set (a visit with one row per matching
+  campaign) are replaced set by set with tombstones (``upsert.write_row_sets``).
+* Reports that sum over all visits (the live product funnel) are kept by
+  deltas: a per-visit state function emits the change of the visit's
+  contribution, and each batch adds the summed changes to the stored report.
 """
