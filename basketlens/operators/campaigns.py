@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.functions import DEFAULT_CODES, EventCodes, count_where, exact_percent, flag_any
+from basketlens.functions.exprs import exact_share
 from basketlens.functions.sqltext import pct_sql
 from basketlens.operators.funnel import _rollup, visit_product_counts
 
@@ -172,6 +173,40 @@ def campaign_performance(analysis: DataFrame) -> DataFrame:
                     "impression_visits", "click_visits"))
 
 
+def campaign_uplift(events: DataFrame, campaigns: DataFrame,
+                    codes: EventCodes = DEFAULT_CODES) -> DataFrame:
+    """Per campaign: purchase rate of visits that started inside its window,
+    against the rate of visits that started inside no campaign window.
+
+    A visit is a non-NULL visit id with a start (its earliest event time); it
+    is purchasing if any of its rows is a purchase. Campaign rows sharing a
+    name pool their visits. ``uplift_points`` is the campaign's rate minus
+    the baseline rate, both as shown (rounded to two places). The baseline
+    is one pair of counts computed by a global aggregate.
+    """
+    visits = (events.where(F.col("visit_id").isNotNull())
+              .groupBy("visit_id")
+              .agg(F.min("event_time").alias("visit_start_time"),
+                   flag_any(F.col("event_type") == codes.purchase).alias("buy"))
+              .where(F.col("visit_start_time").isNotNull()))
+    t = F.col("visit_start_time")
+    inside = (visits.join(campaign_days(campaigns), (F.to_date(t) == F.col("_day")) & _in_window(t, False))
+              .select("campaign_name", "visit_id", "buy").distinct())
+    per_campaign = inside.groupBy("campaign_name").agg(
+        F.count(F.lit(1)).alias("visits"), F.sum("buy").cast("long").alias("purchase_visits"))
+    base = (visits.join(inside.select("visit_id"), "visit_id", "left_anti")
+            .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("buy"), F.lit(0)).alias("b")).first())
+    n, b = F.lit(int(base["n"])).cast("long"), F.lit(int(base["b"])).cast("long")
+    rate = F.round(exact_share(F.col("purchase_visits"), F.col("visits")), 2)
+    base_rate = F.round(exact_share(b, n), 2)
+    return per_campaign.select(
+        "campaign_name", "visits", "purchase_visits",
+        rate.cast("double").alias("purchase_rate_percent"),
+        n.alias("baseline_visits"), b.alias("baseline_purchase_visits"),
+        base_rate.cast("double").alias("baseline_purchase_rate_percent"),
+        (rate - base_rate).cast("double").alias("uplift_points"))
+
+
 # --- Reference SQL (DuckDB) ---------------------------------------------------
 
 VISIT_SUMMARY_SQL = """
@@ -259,3 +294,20 @@ SELECT vc.campaign_name, p.product,
 FROM pairs p JOIN vc ON p.visit_id = vc.visit_id LEFT JOIN buyers b ON p.visit_id = b.visit_id
 GROUP BY vc.campaign_name, p.product
 """
+
+CAMPAIGN_UPLIFT_SQL = f"""
+WITH camp AS ({CAMPAIGNS_SQL}),
+v AS (SELECT visit_id, min(event_time) AS t, max(CASE WHEN event_type = 3 THEN 1 ELSE 0 END) AS buy
+      FROM web_events WHERE visit_id IS NOT NULL GROUP BY visit_id HAVING min(event_time) IS NOT NULL),
+inside AS (SELECT DISTINCT c.campaign_name, v.visit_id, v.buy FROM v JOIN camp c
+           ON c.start_date <= v.t AND v.t <= c.end_date),
+base AS (SELECT count(*) AS n, coalesce(sum(buy), 0) AS b FROM v
+         WHERE visit_id NOT IN (SELECT visit_id FROM inside)),
+per AS (SELECT campaign_name, count(*) AS visits, sum(buy) AS purchase_visits FROM inside GROUP BY 1)
+SELECT campaign_name, visits, CAST(purchase_visits AS BIGINT) AS purchase_visits,
+       {pct_sql('purchase_visits', 'visits')} AS purchase_rate_percent,
+       n AS baseline_visits, CAST(b AS BIGINT) AS baseline_purchase_visits,
+       {pct_sql('b', 'n')} AS baseline_purchase_rate_percent,
+       {pct_sql('purchase_visits', 'visits')} - {pct_sql('b', 'n')} AS uplift_points
+FROM per, base
+"""

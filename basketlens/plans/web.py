@@ -195,6 +195,11 @@ def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return camp.campaign_performance(campaign_analysis(spark, data_dir))
 
 
+def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return camp.campaign_uplift(shop.events, valid_campaigns(shop.campaigns_raw))
+
+
 def campaign_product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = _shop(spark, data_dir)
     return camp.campaign_product_funnel(shop.events, shop.pages, valid_campaigns(shop.campaigns_raw))

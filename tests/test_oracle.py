@@ -83,6 +83,7 @@ CASES = {
                                       C.CAMPAIGN_VISITS_WHOLE_END_DAY_SQL),
     "campaign_performance": (web.campaign_performance, C.CAMPAIGN_PERFORMANCE_SQL),
     "campaign_product_funnel": (web.campaign_product_funnel, C.CAMPAIGN_PRODUCT_FUNNEL_SQL),
+    "campaign_uplift": (web.campaign_uplift, C.CAMPAIGN_UPLIFT_SQL),
 }
 
 STORED = {
