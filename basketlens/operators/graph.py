@@ -150,3 +150,25 @@ def purchase_reach_probability(events: DataFrame, target: int = DEFAULT_CODES.co
                      .otherwise(F.least(F.coalesce(F.col("v"), F.lit(0.0)), F.lit(1.0)))
                      .alias("purchase_probability")))
     return reach
+
+
+# --- Reference SQL (DuckDB) ---------------------------------------------------
+
+# Components by recursive reachability over users linked through a shared
+# cookie; a statement of the result, quadratic in component size.
+COOKIE_IDENTITY_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT user_id, cookie_id FROM site_users WHERE user_id IS NOT NULL AND cookie_id IS NOT NULL),
+uu AS (SELECT DISTINCT a.user_id AS u, b.user_id AS v FROM e a JOIN e b ON a.cookie_id = b.cookie_id),
+reach(u, v) AS (SELECT u, v FROM uu UNION SELECT r.u, x.v FROM reach r JOIN uu x ON r.v = x.u),
+comp AS (SELECT u, min(v) AS identity_id FROM reach GROUP BY u),
+sizes AS (SELECT identity_id, count(DISTINCT u) AS nu FROM comp GROUP BY identity_id),
+cookies AS (SELECT c.identity_id, count(DISTINCT e.cookie_id) AS nc FROM comp c JOIN e ON e.user_id = c.u
+            GROUP BY c.identity_id),
+users AS (SELECT DISTINCT user_id FROM site_users WHERE user_id IS NOT NULL)
+SELECT x.user_id, coalesce(c.identity_id, x.user_id) AS identity_id,
+       CAST(coalesce(s.nu, 1) AS BIGINT) AS identity_users, CAST(coalesce(k.nc, 0) AS BIGINT) AS identity_cookies
+FROM users x LEFT JOIN comp c ON c.u = x.user_id
+LEFT JOIN sizes s ON s.identity_id = c.identity_id
+LEFT JOIN cookies k ON k.identity_id = c.identity_id
+"""

@@ -10,6 +10,7 @@ import pytest
 
 from basketlens.operators import campaigns as C
 from basketlens.operators import funnel as FN
+from basketlens.operators import graph as G
 from basketlens.operators import retail as R
 from basketlens.operators import traffic as T
 from basketlens.plans import reports, restaurant, web
@@ -84,6 +85,7 @@ CASES = {
     "campaign_performance": (web.campaign_performance, C.CAMPAIGN_PERFORMANCE_SQL),
     "campaign_product_funnel": (web.campaign_product_funnel, C.CAMPAIGN_PRODUCT_FUNNEL_SQL),
     "campaign_uplift": (web.campaign_uplift, C.CAMPAIGN_UPLIFT_SQL),
+    "cookie_identity_components": (web.cookie_identity_components, G.COOKIE_IDENTITY_COMPONENTS_SQL),
 }
 
 STORED = {
