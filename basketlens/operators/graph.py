@@ -36,22 +36,37 @@ def _cut(df: DataFrame) -> DataFrame:
 
 def cookie_identity_components(users: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Per user: the smallest user id of its shared-cookie component, and the
-    numbers of users and cookies in that component."""
+    numbers of users and cookies in that component.
+
+    Each round spreads the smallest label one hop (user -> cookie -> user)
+    and then lets every user take its label's label (pointer jumping), so a
+    long chain of shared cookies converges in about log2(length) rounds
+    instead of one round per hop. Raises if ``max_rounds`` is not enough.
+    """
     edges = _cut(users.where(F.col("user_id").isNotNull() & F.col("cookie_id").isNotNull())
                  .select("user_id", "cookie_id").distinct())
     labels = _cut(edges.select("user_id").distinct().withColumn("label", F.col("user_id")))
+    converged = False
     for _ in range(max_rounds):
         cookie_label = (edges.join(labels, "user_id")
                         .groupBy("cookie_id").agg(F.min("label").alias("label")))
         proposed = (edges.join(cookie_label, "cookie_id")
                     .groupBy("user_id").agg(F.min("label").alias("label")))
-        updated = _cut(labels.alias("o").join(proposed.alias("p"), "user_id")
-                       .select("user_id", F.least("o.label", "p.label").alias("label"),
-                               (F.col("p.label") < F.col("o.label")).alias("_changed")))
+        stepped = (labels.alias("o").join(proposed.alias("p"), "user_id")
+                   .select("user_id", F.least("o.label", "p.label").alias("label")))
+        jumped = (stepped.alias("s").join(stepped.alias("t"), F.col("s.label") == F.col("t.user_id"))
+                  .select(F.col("s.user_id").alias("user_id"),
+                          F.least("s.label", "t.label").alias("label")))
+        updated = _cut(jumped.alias("n").join(labels.alias("o"), "user_id")
+                       .select("user_id", F.col("n.label").alias("label"),
+                               (F.col("n.label") < F.col("o.label")).alias("_changed")))
         changed = updated.where("_changed").limit(1).count() > 0
         labels = updated.drop("_changed")
         if not changed:
+            converged = True
             break
+    if not converged:
+        raise RuntimeError(f"identity labels still changing after {max_rounds} rounds")
     members = edges.join(labels, "user_id")
     sizes = members.groupBy("label").agg(F.count_distinct("user_id").alias("identity_users"),
                                          F.count_distinct("cookie_id").alias("identity_cookies"))

@@ -119,13 +119,18 @@ def test_identity_components_equal_a_union_find(spark, sf001):
         [(900001, "chain-1", None), (900002, "chain-1", None), (900002, "chain-2", None),
          (900003, "chain-2", None), (900003, "chain-2", None), (900004, None, None),
          (None, "chain-1", None)], schemas.SITE_USERS)
-    users = users.unionByName(extra)
+    # A made-up chain of 150 users, each sharing one cookie with the next,
+    # longer than the round limit of plain label propagation.
+    chain = spark.createDataFrame(
+        [(800000 + i, f"link-{i + j}", None) for i in range(150) for j in (0, 1)], schemas.SITE_USERS)
+    users = users.unionByName(extra).unionByName(chain)
     pairs = [(r.user_id, r.cookie_id) for r in users.collect() if r.user_id is not None]
     want = union_find_components(pairs)
     got = {r.user_id: (r.identity_id, r.identity_users, r.identity_cookies)
            for r in graph.cookie_identity_components(users).collect()}
     assert got == want
     assert got[900003] == (900001, 3, 2) and got[900004] == (900004, 1, 0)
+    assert got[800149] == (800000, 150, 151)
 
 
 def transition_weights(duck):
