@@ -9,7 +9,7 @@ count proves them small, otherwise the join falls back to a shuffle join.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,35 +50,56 @@ def read_lookup(spark: SparkSession, data_dir: str, name: str,
     return bounded_broadcast(read_table(spark, data_dir, name), max_rows)
 
 
-@dataclass(frozen=True)
 class Restaurant:
-    sales: DataFrame
-    menu: DataFrame
-    members: DataFrame
+    """The restaurant tables of a data folder. Each table is read on first
+    use, so a query pays the size check of the menu only if it uses it."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark, self._dir = spark, data_dir
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        return read_table(self._spark, self._dir, "restaurant_sales")
+
+    @cached_property
+    def menu(self) -> DataFrame:
+        return read_lookup(self._spark, self._dir, "menu")
+
+    @cached_property
+    def members(self) -> DataFrame:
+        return read_table(self._spark, self._dir, "loyalty_members")
 
 
-@dataclass(frozen=True)
 class WebShop:
-    events: DataFrame
-    users: DataFrame
-    pages: DataFrame
-    event_types: DataFrame
-    campaigns_raw: DataFrame
+    """The web shop tables of a data folder, each read on first use."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark, self._dir = spark, data_dir
+
+    @cached_property
+    def events(self) -> DataFrame:
+        return read_table(self._spark, self._dir, "web_events")
+
+    @cached_property
+    def users(self) -> DataFrame:
+        return read_table(self._spark, self._dir, "site_users")
+
+    @cached_property
+    def pages(self) -> DataFrame:
+        return read_lookup(self._spark, self._dir, "page_hierarchy")
+
+    @cached_property
+    def event_types(self) -> DataFrame:
+        return read_lookup(self._spark, self._dir, "event_identifier")
+
+    @cached_property
+    def campaigns_raw(self) -> DataFrame:
+        return read_lookup(self._spark, self._dir, "campaign_identifier")
 
 
 def load_restaurant(spark: SparkSession, data_dir: str) -> Restaurant:
-    return Restaurant(
-        sales=read_table(spark, data_dir, "restaurant_sales"),
-        menu=read_lookup(spark, data_dir, "menu"),
-        members=read_table(spark, data_dir, "loyalty_members"),
-    )
+    return Restaurant(spark, data_dir)
 
 
 def load_web_shop(spark: SparkSession, data_dir: str) -> WebShop:
-    return WebShop(
-        events=read_table(spark, data_dir, "web_events"),
-        users=read_table(spark, data_dir, "site_users"),
-        pages=read_lookup(spark, data_dir, "page_hierarchy"),
-        event_types=read_lookup(spark, data_dir, "event_identifier"),
-        campaigns_raw=read_lookup(spark, data_dir, "campaign_identifier"),
-    )
+    return WebShop(spark, data_dir)
