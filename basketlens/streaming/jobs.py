@@ -344,19 +344,22 @@ def _wall_clock(instant: F.Column) -> F.Column:
 def run_hourly_traffic_watermarked(spark: SparkSession, source_dir: str, out_dir: str,
                                    checkpoint_dir: str, lateness: str = "1 hour",
                                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly event and (estimated) visit counts, each hour final once closed.
+    """Hourly event and visit counts, each hour final once closed.
 
     The watermark trails the latest event time seen by ``lateness``; an hour
     is emitted once the watermark passes its end, and rows arriving after
-    that are dropped. State therefore holds only the open hours.
+    that are dropped. Rows are first counted per (hour, visit) and then per
+    hour, two chained windowed aggregations, so visits are counted exactly
+    (distinct non-NULL visit ids) while state holds only the open hours.
     """
-    hourly = (event_stream(spark, source_dir, max_files_per_trigger)
-              .where(F.col("event_time").isNotNull())
-              .withColumn("_instant", _utc_instant(F.col("event_time")))
-              .withWatermark("_instant", lateness)
-              .groupBy(F.window("_instant", "1 hour"))
-              .agg(F.count(F.lit(1)).alias("events"),
-                   F.approx_count_distinct("visit_id", 0.01).alias("visits"))
+    per_visit = (event_stream(spark, source_dir, max_files_per_trigger)
+                 .where(F.col("event_time").isNotNull())
+                 .withColumn("_instant", _utc_instant(F.col("event_time")))
+                 .withWatermark("_instant", lateness)
+                 .groupBy(F.window("_instant", "1 hour"), "visit_id")
+                 .agg(F.count(F.lit(1)).alias("n")))
+    hourly = (per_visit.groupBy(F.window(F.window_time("window"), "1 hour"))
+              .agg(F.sum("n").cast("long").alias("events"), F.count("visit_id").alias("visits"))
               .select(_wall_clock(F.col("window.start")).alias("window_start"),
                       _wall_clock(F.col("window.end")).alias("window_end"), "events", "visits"))
     path = _path(out_dir, "hourly_traffic")
