@@ -19,7 +19,7 @@ from basketlens.functions.exprs import exact_percent, exact_round2, exact_share
 from basketlens.operators.funnel import product_pages
 from basketlens.operators.quality import late_arrival
 from basketlens.sources import schemas
-from basketlens.streaming.upsert import read_current, write_changes
+from basketlens.streaming.upsert import read_current, upsert_batch, write_changes
 
 
 # --- Feeds ----------------------------------------------------------------------
@@ -95,7 +95,7 @@ def run_ingest_web_events(spark: SparkSession, source_dir: str, event_types: Dat
                 .groupBy(*EVENT_KEY).agg(F.min("received_at").alias("received_at")))
     changes_path = _path(out_dir, "clean_changes")
     _run_upserts(earliest, _path(checkpoint_dir, "clean"),
-                 lambda df, batch_id: write_changes(df, batch_id, changes_path))
+                 lambda df, batch_id: upsert_batch(df, batch_id, changes_path, EVENT_KEY))
     _await(quarantine)
     return clean_events(spark, out_dir)
 
@@ -114,7 +114,7 @@ def run_event_type_counts(spark: SparkSession, source_dir: str, out_dir: str, ch
     counts = (event_stream(spark, source_dir, max_files_per_trigger)
               .groupBy("event_type").agg(F.count(F.lit(1)).alias("events")))
     path = _path(out_dir, "event_type_counts")
-    _run_upserts(counts, checkpoint_dir, lambda df, b: write_changes(df, b, path))
+    _run_upserts(counts, checkpoint_dir, lambda df, b: upsert_batch(df, b, path, ["event_type"]))
     return read_current(spark, path, ["event_type"])
 
 
@@ -128,7 +128,7 @@ def run_late_arrivals(spark: SparkSession, source_dir: str, out_dir: str, checkp
                     count_where(F.col("event_time").isNotNull() & late_arrival()).alias("late"),
                     F.max(delay).cast("long").alias("max_delay_seconds")))
     path = _path(out_dir, "late_arrivals")
-    _run_upserts(per_day, checkpoint_dir, lambda df, b: write_changes(df, b, path))
+    _run_upserts(per_day, checkpoint_dir, lambda df, b: upsert_batch(df, b, path, ["arrival_date"]))
     return read_current(spark, path, ["arrival_date"])
 
 
@@ -162,8 +162,8 @@ def run_visit_counters(spark: SparkSession, source_dir: str, pages: DataFrame, o
     path = _path(out_dir, "visit_counters")
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        write_changes(df.withColumn("cart_products", _cart_string(F.col("_cart"))).drop("_cart"),
-                      batch_id, path)
+        upsert_batch(df.withColumn("cart_products", _cart_string(F.col("_cart"))).drop("_cart"),
+                     batch_id, path, ["visit_id"])
 
     _run_upserts(visits, checkpoint_dir, on_batch)
     return read_current(spark, path, ["visit_id"])
@@ -183,7 +183,7 @@ def run_checkout_abandonment(spark: SparkSession, source_dir: str, out_dir: str,
                                & (F.col("page_id") == codes.checkout_page), 1).otherwise(0)).alias("checkout"),
                   F.max(F.when(F.col("event_type") == codes.purchase, 1).otherwise(0)).alias("buy")))
     path = _path(out_dir, "checkout_visits")
-    _run_upserts(flags, checkpoint_dir, lambda df, b: write_changes(df, b, path))
+    _run_upserts(flags, checkpoint_dir, lambda df, b: upsert_batch(df, b, path, ["visit_id"]))
     visits = read_current(spark, path, ["visit_id"])
     totals = visits.agg(F.sum("checkout").cast("long").alias("total_initiated_checkouts"),
                         F.sum(F.col("checkout") * F.col("buy")).cast("long").alias("purchases"))
@@ -200,7 +200,8 @@ def run_hourly_purchase_rate(spark: SparkSession, source_dir: str, out_dir: str,
                       .groupBy(F.window("event_time", "1 hour").start.alias("window_start"), "visit_id")
                       .agg(F.max(F.when(F.col("event_type") == codes.purchase, 1).otherwise(0)).alias("buy")))
     path = _path(out_dir, "hourly_visits")
-    _run_upserts(per_visit_hour, checkpoint_dir, lambda df, b: write_changes(df, b, path))
+    _run_upserts(per_visit_hour, checkpoint_dir,
+                 lambda df, b: upsert_batch(df, b, path, ["window_start", "visit_id"]))
     hours = read_current(spark, path, ["window_start", "visit_id"])
     return (hours.groupBy("window_start")
             .agg(F.count(F.lit(1)).alias("visits"), F.sum("buy").cast("long").alias("purchase_visits"))
@@ -382,7 +383,7 @@ def run_sales_points(spark: SparkSession, source_dir: str, menu: DataFrame, out_
               .join(menu, "product_id")
               .groupBy("customer_id").agg(F.sum(points).cast("long").alias("total_points")))
     path = _path(out_dir, "customer_points")
-    _run_upserts(totals, checkpoint_dir, lambda df, b: write_changes(df, b, path))
+    _run_upserts(totals, checkpoint_dir, lambda df, b: upsert_batch(df, b, path, ["customer_id"]))
     return read_current(spark, path, ["customer_id"])
 
 

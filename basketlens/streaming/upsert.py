@@ -3,15 +3,22 @@
 Each micro-batch appends the changed rows under ``_batch=<batch id>``,
 replacing only that partition, which makes the write idempotent when a batch
 is replayed after a failure. Readers keep, per key, the row of the highest
-batch. ``compact`` folds the history into a single batch when it grows.
+batch.
+
+Every ``COMPACT_EVERY`` batches the resolved table is written as a snapshot
+beside it (``<path>_snapshots/_batch=<id>``); readers start from the newest
+snapshot and read only the batch partitions after it, so read cost follows
+the table size plus recent changes, not the number of batches run. Older
+partitions are left in place for the storage's retention policy to expire.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH_COL = "_batch"
+COMPACT_EVERY = 50
 
 
 def write_changes(df: DataFrame, batch_id: int, path: str) -> None:
@@ -21,28 +28,58 @@ def write_changes(df: DataFrame, batch_id: int, path: str) -> None:
      .partitionBy(BATCH_COL).parquet(path))
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).limit(1).count()
+        return True
+    except Exception:
+        return False
+
+
+def snapshot_path(path: str) -> str:
+    return path.rstrip("/") + "_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    snaps = snapshot_path(path)
+    if not has_data(spark, snaps):
+        return None
+    return spark.read.parquet(snaps).agg(F.max(BATCH_COL)).first()[0]
+
+
+def _stored(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Batch partitions after the newest snapshot, plus that snapshot."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    stored = reader.parquet(path)
+    snap = _latest_snapshot(spark, path)
+    if snap is None:
+        return stored
+    base = spark.read.parquet(snapshot_path(path)).where(F.col(BATCH_COL) == snap)
+    return base.unionByName(stored.where(F.col(BATCH_COL) > snap), allowMissingColumns=True)
+
+
 def read_current(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
     """Latest row per key over all stored batches (NULL keys compare equal).
 
     ``max_by`` keeps the aggregation partial per task, so a key updated in
     many batches is combined map-side before the shuffle.
     """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    stored = reader.parquet(path)
+    stored = _stored(spark, path, schema)
     values = [c for c in stored.columns if c not in keys and c != BATCH_COL]
     latest = stored.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_row"))
     return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in values])
 
 
-def has_data(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(1).count()
-        return True
-    except Exception:
-        return False
+def upsert_batch(df: DataFrame, batch_id: int, path: str, keys: list[str],
+                 every: int = COMPACT_EVERY) -> None:
+    """``write_changes``, then a snapshot every ``every`` batches."""
+    write_changes(df, batch_id, path)
+    if batch_id > 0 and batch_id % every == 0:
+        current = read_current(df.sparkSession, path, keys)
+        write_changes(current, batch_id, snapshot_path(path))
 
 
 def replace_table(df: DataFrame, path: str) -> None:
@@ -60,8 +97,9 @@ TOMBSTONE_COL = "_tombstone"
 
 
 def write_row_sets(rows: DataFrame, touched_keys: DataFrame, keys: list[str], batch_id: int,
-                   path: str) -> None:
-    """Replace the row sets of ``touched_keys`` (columns ``keys``) with ``rows``."""
+                   path: str, every: int = COMPACT_EVERY) -> None:
+    """Replace the row sets of ``touched_keys`` (columns ``keys``) with ``rows``;
+    every ``every`` batches the current rows are written as a snapshot."""
     tombs = touched_keys.select(*keys).distinct()
     for field in rows.schema.fields:
         if field.name not in keys:
@@ -69,12 +107,14 @@ def write_row_sets(rows: DataFrame, touched_keys: DataFrame, keys: list[str], ba
     out = (rows.withColumn(TOMBSTONE_COL, F.lit(False))
            .unionByName(tombs.select(*rows.columns).withColumn(TOMBSTONE_COL, F.lit(True))))
     write_changes(out, batch_id, path)
+    if batch_id > 0 and batch_id % every == 0:
+        current = read_row_sets(rows.sparkSession, path, keys)
+        write_changes(current.withColumn(TOMBSTONE_COL, F.lit(False)), batch_id, snapshot_path(path))
 
 
 def read_row_sets(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Rows of each key's latest batch (NULL key values compare equal)."""
-    from pyspark.sql import Window
-    stored = spark.read.parquet(path)
+    stored = _stored(spark, path)
     latest = F.max(BATCH_COL).over(Window.partitionBy(*keys))
     return (stored.withColumn("_latest", latest)
             .where((F.col(BATCH_COL) == F.col("_latest")) & ~F.col(TOMBSTONE_COL))

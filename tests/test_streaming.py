@@ -194,3 +194,27 @@ def test_sales_points_match_the_batch_report(spark, feed):
                        lambda f: jobs.run_sales_points(spark, f["landing"], menu, f["out"], f["checkpoint"]))
     want = retail.loyalty_points(spark.createDataFrame(sales + sales_2, schemas.RESTAURANT_SALES), menu)
     assert rows_of(result) == rows_of(want, result.columns)
+
+
+def test_snapshots_keep_reads_equal_to_the_full_history(spark, feed):
+    from basketlens.streaming import upsert
+    path, sets = os.path.join(feed["out"], "counts"), os.path.join(feed["out"], "sets")
+    batches = [
+        [("a", 1), ("b", 1)],
+        [("a", 2)],
+        [("c", 1), (None, 5)],
+        [("b", 7)],
+        [(None, 6), ("d", 1)],
+    ]
+    for batch_id, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "k string, n long")
+        upsert.upsert_batch(df, batch_id, path, ["k"], every=2)
+        upsert.write_row_sets(df, df.select("k"), ["k"], batch_id, sets, every=2)
+    # Batch 5 empties key "a" of the row-set table after the last snapshot.
+    upsert.write_row_sets(spark.createDataFrame([], "k string, n long"),
+                          spark.createDataFrame([("a",)], "k string"), ["k"], 5, sets, every=2)
+    assert os.path.isdir(upsert.snapshot_path(path))
+    got = rows_of(upsert.read_current(spark, path, ["k"]), ["k", "n"])
+    assert got == normalize([("a", 2), ("b", 7), ("c", 1), (None, 6), ("d", 1)])
+    got_sets = rows_of(upsert.read_row_sets(spark, sets, ["k"]), ["k", "n"])
+    assert got_sets == normalize([("b", 7), ("c", 1), (None, 6), ("d", 1)])
