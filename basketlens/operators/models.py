@@ -11,9 +11,9 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions import DEFAULT_CODES, EventCodes, count_where
@@ -107,17 +107,55 @@ def customer_features(sales: DataFrame, menu: DataFrame, members: DataFrame) ->
             .fillna(0.0, subset=["is_member", "recency_days"]))
 
 
+# Counts and spend are heavy-tailed (a walk-in account can hold a large
+# share of all sales); they enter the clustering on a log scale so one
+# extreme customer does not take a segment of its own.
+_LOG_SEGMENT_FEATURES = ["total_spent", "visit_days", "items", "recency_days"]
+
+
+def dish_mix(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """(customer_id, dish_mix): the share of a customer's items on each menu
+    product, as a dense vector indexed by product id order.
+
+    Counts are combined per (customer, product) before they are gathered, so
+    a customer's list holds at most one entry per menu product.
+    """
+    ids = menu.select("product_id").distinct()
+    # The menu is a size-checked lookup; one ordered pass numbers its products.
+    index = ids.withColumn("_i", F.dense_rank().over(Window.orderBy("product_id")) - 1)
+    size = index.count()
+    counts = (sales.where(F.col("customer_id").isNotNull()).join(index, "product_id")
+              .groupBy("customer_id", "_i").agg(F.count(F.lit(1)).alias("_n")))
+    per_customer = counts.groupBy("customer_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("_i", "_n"))).alias("_m"),
+        F.sum("_n").alias("_t"))
+    shares = F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
+                         lambda i: F.coalesce(F.col("_m")[i], F.lit(0)).cast("double") / F.col("_t"))
+    return per_customer.select("customer_id", array_to_vector(shares).alias("dish_mix"))
+
+
 def customer_segments(sales: DataFrame, menu: DataFrame, members: DataFrame, k: int = 4,
                       seed: int = 7) -> DataFrame:
-    """K-means segments of customers on standardised behaviour features."""
+    """K-means segments of customers on behaviour and favourite dishes.
+
+    Behaviour (spend, visit days, items and recency on a log scale, average
+    item price, membership) is standardised; the dish mix (share of items per
+    menu product) is appended as it is, so customers who order alike land
+    together. Returns the customer, its segment, the raw behaviour values and
+    the favourite items.
+    """
     feats = customer_features(sales, menu, members)
+    logged = feats.select("*", *[F.log1p(c).alias(f"_log_{c}") for c in _LOG_SEGMENT_FEATURES])
+    data = logged.join(dish_mix(sales, menu), "customer_id")
+    behaviour = [f"_log_{c}" for c in _LOG_SEGMENT_FEATURES] + ["avg_item_price", "is_member"]
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+        VectorAssembler(inputCols=behaviour, outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol="_behaviour", withMean=True, withStd=True),
+        VectorAssembler(inputCols=["_behaviour", "dish_mix"], outputCol="features"),
         KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed),
     ])
-    model = pipeline.fit(feats)
-    return model.transform(feats).select(
+    model = pipeline.fit(data)
+    return model.transform(data).select(
         "customer_id", F.col("segment").cast("int").alias("segment"),
         *[F.col(c) for c in SEGMENT_FEATURES], "favourite_items")
 

@@ -224,6 +224,9 @@ def test_customer_segments_cover_every_customer_once(spark, sf001):
               .join(menu, "product_id", "left_semi").select("customer_id").distinct().collect()}
     assert sorted(r.customer_id for r in rows) == sorted(buyers)
     assert {r.segment for r in rows} <= set(range(4))
+    # Heavy-tailed spend must not give one extreme customer a segment of its own.
+    sizes = [sum(1 for r in rows if r.segment == s) for s in {r.segment for r in rows}]
+    assert len(sizes) == 4 and min(sizes) >= 0.05 * len(rows), sizes
 
 
 def test_recommendations_beat_popularity_on_held_out_adds(spark, sf001):
