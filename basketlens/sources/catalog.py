@@ -115,7 +115,7 @@ def write_table(spark: SparkSession, df: DataFrame, name: str, root: str | None
     location = table_location(spark, name, root)
     drop_report(spark, name)
     df.write.mode("overwrite").parquet(location)
-    register_table(spark, name, location)
+    register_table(spark, name, location, df.schema)
     return spark.table(name)
 
 
