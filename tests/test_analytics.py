@@ -247,12 +247,12 @@ def test_recommendations_beat_popularity_on_held_out_adds(spark, sf001):
     earlier = adds.join(last, "user_id").where(F.col("event_time") < F.col("t")).select(*events.columns)
     recs = models.product_recommendations(earlier, users, pages, k=5)
     top = recs.groupBy("user_id").agg(F.collect_set("product_id").alias("top"))
-    judged = last.join(top, "user_id")
-    hits = judged.where(F.array_contains("top", F.col("held"))).count()
+    with_recs = last.join(top, "user_id")
+    hits = with_recs.where(F.array_contains("top", F.col("held"))).count()
     popular = [r.product_id for r in earlier.join(products, "page_id").groupBy("product_id").count()
                .orderBy(F.desc("count"), "product_id").limit(5).collect()]
-    popular_hits = judged.where(F.col("held").isin(popular)).count()
-    assert judged.count() > 100
-    assert hits >= popular_hits * 0.9, (hits, popular_hits, judged.count())
+    popular_hits = with_recs.where(F.col("held").isin(popular)).count()
+    assert with_recs.count() > 100
+    assert hits >= popular_hits * 0.9, (hits, popular_hits, with_recs.count())
     per_user = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("r"))
     assert per_user.where((F.col("n") > 5) | (F.col("r") > 5)).count() == 0
