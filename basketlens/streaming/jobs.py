@@ -169,24 +169,71 @@ def run_visit_counters(spark: SparkSession, source_dir: str, pages: DataFrame, o
     return read_current(spark, path, ["visit_id"])
 
 
+_CHECKOUT_STATE = "checkout boolean, buy boolean"
+_CHECKOUT_DELTA = "total_initiated_checkouts bigint, purchases bigint"
+
+
+def _visit_checkout_deltas(view: int, checkout_page: int, purchase: int):
+    """State function: a visit's checkout and purchase flags; emits the change
+    of its (checked out, checked out and bought) counts. A visit seen for the
+    first time emits even a zero change, so totals exist once any visit has.
+
+    Self-contained (plain ints and pandas only) for Python workers.
+    """
+    import pandas as pd
+
+    def update(key, batches, state):
+        seen = state.exists
+        checkout, buy = state.get if seen else (False, False)
+        before = (int(checkout), int(checkout and buy))
+        for pdf in batches:
+            checkout = checkout or bool(((pdf["event_type"] == view) & (pdf["page_id"] == checkout_page)).any())
+            buy = buy or bool((pdf["event_type"] == purchase).any())
+        state.update((bool(checkout), bool(buy)))
+        after = (int(checkout), int(checkout and buy))
+        if seen and after == before:
+            return
+        yield pd.DataFrame({"total_initiated_checkouts": [after[0] - before[0]],
+                            "purchases": [after[1] - before[1]]})
+
+    return update
+
+
 def run_checkout_abandonment(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                              max_files_per_trigger: int | None = None,
                              codes: EventCodes = DEFAULT_CODES) -> DataFrame:
     """Checkout visits, those that also purchased, and the abandoned share.
 
-    Visit flags are state; a late purchase turns its visit from abandoned
-    into purchased. NULL visit id is one visit.
+    Each visit's flags live in the state store (NULL visit id is one visit);
+    a visit whose flags change emits the change of its counts, so a late
+    purchase moves it from abandoned to purchased. Each batch adds the
+    changes to the running totals stored under its batch id; a replayed
+    batch starts again from the previous batch's totals.
     """
-    flags = (event_stream(spark, source_dir, max_files_per_trigger)
-             .groupBy("visit_id")
-             .agg(F.max(F.when((F.col("event_type") == codes.view)
-                               & (F.col("page_id") == codes.checkout_page), 1).otherwise(0)).alias("checkout"),
-                  F.max(F.when(F.col("event_type") == codes.purchase, 1).otherwise(0)).alias("buy")))
-    path = _path(out_dir, "checkout_visits")
-    _run_upserts(flags, checkpoint_dir, lambda df, b: upsert_batch(df, b, path, ["visit_id"]))
-    visits = read_current(spark, path, ["visit_id"])
-    totals = visits.agg(F.sum("checkout").cast("long").alias("total_initiated_checkouts"),
-                        F.sum(F.col("checkout") * F.col("buy")).cast("long").alias("purchases"))
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    rows = event_stream(spark, source_dir, max_files_per_trigger).select("visit_id", "event_type", "page_id")
+    deltas = rows.groupBy("visit_id").applyInPandasWithState(
+        _visit_checkout_deltas(codes.view, codes.checkout_page, codes.purchase),
+        _CHECKOUT_DELTA, _CHECKOUT_STATE, "append", GroupStateTimeout.NoTimeout)
+    path = _path(out_dir, "checkout_totals")
+    measures = ["total_initiated_checkouts", "purchases"]
+
+    def on_batch(changes: DataFrame, batch_id: int) -> None:
+        previous = _latest_batch(spark, path, before=batch_id)
+        parts = changes.select(*measures)
+        if previous is not None:
+            parts = parts.unionByName(previous.select(*measures))
+        totals = parts.agg(*[F.sum(m).cast("long").alias(m) for m in measures])
+        write_changes(totals.coalesce(1), batch_id, path)
+
+    query = (deltas.writeStream.outputMode("append")
+             .option("checkpointLocation", checkpoint_dir)
+             .foreachBatch(on_batch).trigger(availableNow=True).start())
+    _await(query)
+    totals = _latest_batch(spark, path)
+    if totals is None:
+        totals = spark.createDataFrame([(None, None)], _CHECKOUT_DELTA)
     rate = exact_round2(F.lit(100) - exact_share(F.col("purchases"), F.col("total_initiated_checkouts")))
     return totals.select("total_initiated_checkouts", "purchases", rate.alias("cart_abandonment_rate"))
 
