@@ -238,21 +238,74 @@ def run_checkout_abandonment(spark: SparkSession, source_dir: str, out_dir: str,
     return totals.select("total_initiated_checkouts", "purchases", rate.alias("cart_abandonment_rate"))
 
 
+_HOUR_VISIT_DELTA = "window_start timestamp_ntz, visits bigint, purchase_visits bigint"
+
+
+def _hour_visit_deltas(purchase: int):
+    """State function keyed by (hour, visit): whether the visit bought in that
+    hour. A new pair adds a visit to its hour; a flip adds a purchasing visit.
+
+    Self-contained (plain ints and pandas only) for Python workers.
+    """
+    import pandas as pd
+
+    def update(key, batches, state):
+        seen = state.exists
+        buy = state.get[0] if seen else False
+        before = bool(buy)
+        for pdf in batches:
+            buy = buy or bool((pdf["event_type"] == purchase).any())
+        state.update((bool(buy),))
+        if seen and bool(buy) == before:
+            return
+        yield pd.DataFrame({"window_start": [key[0]], "visits": [0 if seen else 1],
+                            "purchase_visits": [int(buy) - int(before)]})
+
+    return update
+
+
 def run_hourly_purchase_rate(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                              max_files_per_trigger: int | None = None,
                              codes: EventCodes = DEFAULT_CODES) -> DataFrame:
-    """Visits and purchasing visits per hour of event time, late rows included."""
-    per_visit_hour = (event_stream(spark, source_dir, max_files_per_trigger)
-                      .where(F.col("visit_id").isNotNull() & F.col("event_time").isNotNull())
-                      .groupBy(F.window("event_time", "1 hour").start.alias("window_start"), "visit_id")
-                      .agg(F.max(F.when(F.col("event_type") == codes.purchase, 1).otherwise(0)).alias("buy")))
-    path = _path(out_dir, "hourly_visits")
-    _run_upserts(per_visit_hour, checkpoint_dir,
-                 lambda df, b: upsert_batch(df, b, path, ["window_start", "visit_id"]))
-    hours = read_current(spark, path, ["window_start", "visit_id"])
-    return (hours.groupBy("window_start")
-            .agg(F.count(F.lit(1)).alias("visits"), F.sum("buy").cast("long").alias("purchase_visits"))
-            .withColumn("purchase_rate_percent", exact_percent(F.col("purchase_visits"), F.col("visits"))))
+    """Visits and purchasing visits per hour of event time, late rows included.
+
+    Each (hour, visit) pair's purchase flag lives in the state store; pairs
+    that appear or start buying emit count changes, and each batch adds them
+    to the hours it touched, stored as upserts keyed by hour. A replayed
+    batch starts from the hours as they were before it.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    from basketlens.streaming.upsert import has_data
+
+    rows = (event_stream(spark, source_dir, max_files_per_trigger)
+            .where(F.col("visit_id").isNotNull() & F.col("event_time").isNotNull())
+            .select(F.window("event_time", "1 hour").start.alias("window_start"), "visit_id", "event_type"))
+    deltas = rows.groupBy("window_start", "visit_id").applyInPandasWithState(
+        _hour_visit_deltas(codes.purchase), _HOUR_VISIT_DELTA, "buy boolean", "append",
+        GroupStateTimeout.NoTimeout)
+    path = _path(out_dir, "hourly_purchase_rate")
+    measures = ["visits", "purchase_visits"]
+
+    def on_batch(changes: DataFrame, batch_id: int) -> None:
+        delta = changes.groupBy("window_start").agg(*[F.sum(m).alias(f"_d_{m}") for m in measures])
+        if has_data(spark, path):
+            before = read_current(spark, path, ["window_start"], before=batch_id)
+            delta = delta.join(before, "window_start", "left")
+        else:
+            delta = delta.select("*", *[F.lit(None).cast("long").alias(m) for m in measures])
+        hours = delta.select("window_start", *[
+            (F.coalesce(F.col(m), F.lit(0)) + F.col(f"_d_{m}")).cast("long").alias(m) for m in measures])
+        upsert_batch(hours, batch_id, path, ["window_start"])
+
+    query = (deltas.writeStream.outputMode("append")
+             .option("checkpointLocation", checkpoint_dir)
+             .foreachBatch(on_batch).trigger(availableNow=True).start())
+    _await(query)
+    if not has_data(spark, path):
+        return spark.createDataFrame([], _HOUR_VISIT_DELTA).withColumn(
+            "purchase_rate_percent", F.lit(None).cast("double"))
+    hours = read_current(spark, path, ["window_start"])
+    return hours.withColumn("purchase_rate_percent", exact_percent(F.col("purchase_visits"), F.col("visits")))
 
 
 # Per-visit funnel state: the visit's products with their view and add

@@ -40,33 +40,41 @@ def snapshot_path(path: str) -> str:
     return path.rstrip("/") + "_snapshots"
 
 
-def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+def _latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> int | None:
     snaps = snapshot_path(path)
     if not has_data(spark, snaps):
         return None
-    return spark.read.parquet(snaps).agg(F.max(BATCH_COL)).first()[0]
+    stored = spark.read.parquet(snaps)
+    if before is not None:
+        stored = stored.where(F.col(BATCH_COL) < before)
+    return stored.agg(F.max(BATCH_COL)).first()[0]
 
 
-def _stored(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Batch partitions after the newest snapshot, plus that snapshot."""
+def _stored(spark: SparkSession, path: str, schema=None, before: int | None = None) -> DataFrame:
+    """Batch partitions after the newest snapshot, plus that snapshot
+    (only batches before ``before`` when it is given)."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     stored = reader.parquet(path)
-    snap = _latest_snapshot(spark, path)
+    if before is not None:
+        stored = stored.where(F.col(BATCH_COL) < before)
+    snap = _latest_snapshot(spark, path, before)
     if snap is None:
         return stored
     base = spark.read.parquet(snapshot_path(path)).where(F.col(BATCH_COL) == snap)
     return base.unionByName(stored.where(F.col(BATCH_COL) > snap), allowMissingColumns=True)
 
 
-def read_current(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
-    """Latest row per key over all stored batches (NULL keys compare equal).
+def read_current(spark: SparkSession, path: str, keys: list[str], schema=None,
+                 before: int | None = None) -> DataFrame:
+    """Latest row per key over all stored batches (NULL keys compare equal),
+    or over the batches before ``before`` (the state a replayed batch starts from).
 
     ``max_by`` keeps the aggregation partial per task, so a key updated in
     many batches is combined map-side before the shuffle.
     """
-    stored = _stored(spark, path, schema)
+    stored = _stored(spark, path, schema, before)
     values = [c for c in stored.columns if c not in keys and c != BATCH_COL]
     latest = stored.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_row"))

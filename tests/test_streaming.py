@@ -218,3 +218,17 @@ def test_snapshots_keep_reads_equal_to_the_full_history(spark, feed):
     assert got == normalize([("a", 2), ("b", 7), ("c", 1), (None, 6), ("d", 1)])
     got_sets = rows_of(upsert.read_row_sets(spark, sets, ["k"]), ["k", "n"])
     assert got_sets == normalize([("b", 7), ("c", 1), (None, 6), ("d", 1)])
+
+
+def test_hourly_purchase_rate_follows_late_purchases(spark, feed):
+    result = two_waves(spark, feed, [WAVE_1, WAVE_2], schemas.WEB_EVENTS,
+                       lambda f: jobs.run_hourly_purchase_rate(spark, f["landing"], f["out"], f["checkpoint"]))
+    rows = [r for r in WAVE_1 + WAVE_2 if r[0] is not None and r[5] is not None]
+    hours = {}
+    for visit, _, _, etype, _, t, _ in rows:
+        hour = t.replace(minute=0, second=0, microsecond=0)
+        seen = hours.setdefault(hour, {})
+        seen[visit] = seen.get(visit, False) or etype == 3
+    got = {r.window_start: (r.visits, r.purchase_visits) for r in result.collect()}
+    assert got == {h: (len(v), sum(v.values())) for h, v in hours.items()}
+    assert got[ts(10, 9)] == (1, 1)       # visit "a" bought in a late row
