@@ -369,6 +369,12 @@ def _visit_funnel_deltas(purchase: int, view: int, cart_add: int):
 def _latest_batch(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """Rows of the newest batch partition of ``path`` (optionally older than ``before``)."""
     from basketlens.streaming.upsert import BATCH_COL, has_data
+    if before is not None:
+        # Every batch stores its report, so the previous one is normally the
+        # partition just below; read it directly instead of listing them all.
+        direct = f"{path.rstrip('/')}/{BATCH_COL}={before - 1}"
+        if before > 0 and has_data(spark, direct):
+            return spark.read.parquet(direct)
     if not has_data(spark, path):
         return None
     stored = spark.read.parquet(path)
