@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -49,13 +51,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, as the cluster configures it.
 
     Reads ``spark.checkpoint.dir`` from the session (or the checkpoint folder
-    already set on the SparkContext). Raises when neither is set: lineage cuts
-    and stream progress must live on storage every executor can reach, so the
-    caller has to name it.
+    already set on the SparkContext). When neither is set, a session whose
+    executors share this process gets a new temporary folder; on a cluster this
+    raises: lineage cuts and stream progress must live on storage every
+    executor can reach, so the caller has to name it.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        value = tempfile.mkdtemp(prefix="basketlens-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", value)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
