@@ -12,7 +12,7 @@ texts without comparing all pairs:
 3. The classes that share a shingle are first compared with one head per
    shingle. That joins a large group of near copies with as many comparisons
    as it has members. Only pairs that still lie in different groups, and whose
-   sizes and prefix positions leave a link possible, are compared after that.
+   sizes and prefixes leave a link possible, are compared after that.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from basketlens.llm.worktables import connected, saved
 from basketlens.sources.tables import bounded_broadcast
 
 #: Most shingles that two extended prefixes may have to share.
-MAX_MATCHES = 8
+MAX_MATCHES = 3
 #: Common shingles whose estimated frequency orders the prefixes. The order
 #: only affects speed: any order finds the same links.
 COMMON_SHINGLES = 1 << 17
@@ -37,6 +37,8 @@ COMMON_SHINGLES = 1 << 17
 _TALLY = 1 << 21
 #: Class ids that are sent to all tasks instead of shuffling the texts to them.
 _SMALL_IDS = 1 << 20
+#: Shared shingles that are sent to all tasks instead of shuffling the index to them.
+_SMALL_SHINGLES = 1 << 22
 
 
 def _class_id(shingles: np.ndarray) -> int:
@@ -127,8 +129,32 @@ def _full_sets(k: int):
     return run
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough."""
+def _of_pairs(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of the classes that occur in pairs (a, b)."""
+    paired = saved(pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct(), "paired")
+    return rows.join(bounded_broadcast(paired, _SMALL_IDS), "class", "left_semi")
+
+
+def _possible(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose prefixes leave a link possible. Of two prefixes one ends first;
+    common shingles are in both, or behind that end."""
+    pairs = saved(pairs.select("a", "b"), "candidates")
+    rows = saved(_of_pairs(pairs, index.where(F.size("prefix") > 0)).groupBy("class").agg(
+        F.first("size").alias("size"), F.first("prefix").alias("prefix")), "candidate-prefixes")
+    side = lambda x: rows.select(F.col("class").alias(x), F.struct("size", "prefix").alias(f"p{x}"))
+    rest = lambda x: F.col(f"p{x}.size") - F.size(f"p{x}.prefix")
+    most = F.size(F.array_intersect("pa.prefix", "pb.prefix")) + F.greatest(rest("a"), rest("b"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where(most * (100 + percent) >= percent * (F.col("pa.size") + F.col("pb.size"))).select("a", "b"))
+
+
+def _verified(pairs: DataFrame, index: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes whose whole shingle sets are similar enough.
+    Only one text of each class still in question is read for it."""
+    pairs = saved(_possible(pairs, index, percent), "pairs")
+    wanted = saved(_of_pairs(pairs, index).groupBy("class").agg(F.min("id").alias("id")).select("id"), "paired-ids")
+    sets = saved(texts.join(bounded_broadcast(wanted, _SMALL_IDS), "id", "left_semi").select("text")
+                 .mapInArrow(_full_sets(k), "class long, shingles array<long>"), "shingles")
     left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("sb"))
     common = F.size(F.array_intersect("sa", "sb"))
@@ -150,51 +176,45 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    shared = (texts.select("text").mapInArrow(_repeated(k), "token long, n long")
+    frequent = (texts.select("text").mapInArrow(_repeated(k), "token long, n long")
               .groupBy("token").agg(F.sum("n").alias("n"))
               .orderBy(F.desc("n"), "token").limit(COMMON_SHINGLES).toPandas())
-    shared["token"] = shared["token"].to_numpy(np.int64).view(np.uint64)
-    shared = shared.sort_values("token")
-    common, cost = shared["token"].to_numpy(np.uint64), shared["n"].to_numpy(np.int64)
+    frequent["token"] = frequent["token"].to_numpy(np.int64).view(np.uint64)
+    frequent = frequent.sort_values("token")
+    common, cost = frequent["token"].to_numpy(np.uint64), frequent["n"].to_numpy(np.int64)
 
     index = saved(texts.mapInArrow(_indexed(k, percent, common, cost),
                                    "id long, class long, size long, matches int, prefix array<long>"), "prefixes")
-    # A link needs common * (100 + p) >= p * (size + other size). From a position
-    # in the prefix on, only so many shingles can be common; that bounds the other size.
+    # From a position in the prefix on, only so many shingles can be common. A link
+    # needs common * (100 + p) >= p * (size + other size), which bounds the other size.
     most = F.col("size") - F.col("pos") + F.col("matches") - 1
     entries = (index.where("id is not null").select("class", "size", "matches", F.posexplode("prefix").alias("pos", "token"))
-               .select("token", "class", "size", "matches",
+               .select("token", "class", "size", "matches", "pos",
                        (F.floor(most * (100 + percent) / percent + 1e-6) - F.col("size")).alias("widest")))
-    several = (entries.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-               .where("low < high").select("token", F.col("low").alias("head")))
-    postings = saved(entries.join(several, "token").distinct(), "postings")
+    several = saved(entries.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+                    .where("low < high").select("token"), "shared-shingles")
+    postings = saved(entries.join(bounded_broadcast(several, _SMALL_SHINGLES), "token").distinct(), "postings")
 
     first = index.where("id is not null and class is not null").groupBy("class").agg(F.min("id").alias("id"))
-    wanted = first.join(postings.select("class").distinct(), "class", "left_semi").select("id")
-    sets = saved(texts.join(bounded_broadcast(wanted, _SMALL_IDS), "id", "left_semi")
-                 .select("text").mapInArrow(_full_sets(k), "class long, shingles array<long>")
-                 .dropDuplicates(["class"]), "shingles")
 
     def fits(x: str, y: str):
         return (F.col(f"{x}.size") <= F.col(f"{y}.widest")) & (F.col(f"{y}.size") <= F.col(f"{x}.widest"))
 
-    def enough(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.min("need").alias("need")).where("n >= need")
-
-    heads = postings.where("class = head")
-    need = F.least("x.matches", "y.matches").alias("need")
+    # The head is the class with the fewest rarer shingles: in a group of edited copies, the original.
+    heads = postings.groupBy("token").agg(F.min(F.struct("pos", "class", "size", "widest")).alias("y")).select("token", "y.*")
     to_heads = (postings.alias("x").join(heads.alias("y"), F.col("x.token") == F.col("y.token"))
                 .where((F.col("x.class") != F.col("y.class")) & fits("x", "y"))
-                .select(F.col("y.class").alias("a"), F.col("x.class").alias("b"), need))
-    links = saved(_verified(enough(to_heads), sets, percent), "links")
+                .select(F.col("y.class").alias("a"), F.col("x.class").alias("b")).distinct())
+    links = saved(_verified(to_heads, index, texts, k, percent), "links")
     grouped = connected(links)
     placed = (postings.join(grouped, postings["class"] == grouped.node, "left")
               .select("token", "class", "size", "matches", "widest", F.coalesce("label", "class").alias("label")))
     across = (placed.alias("x").join(placed.alias("y"), (F.col("x.token") == F.col("y.token"))
                                      & (F.col("x.class") < F.col("y.class"))
                                      & (F.col("x.label") != F.col("y.label")) & fits("x", "y"))
-              .select(F.col("x.class").alias("a"), F.col("y.class").alias("b"), need))
-    more = _verified(enough(across), sets, percent)
+              .groupBy(F.col("x.class").alias("a"), F.col("y.class").alias("b"))
+              .agg(F.count("*").alias("n"), F.min(F.least("x.matches", "y.matches")).alias("need")).where("n >= need"))
+    more = _verified(across, index, texts, k, percent)
     groups = connected(links.union(more))
 
     named = first.join(groups, first["class"] == groups.node, "left").select(
