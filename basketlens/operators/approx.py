@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.sources.tables import bounded_broadcast
 
 # Relative standard deviation asked of the distinct-count sketches. At 1%
 # the 5% error bound is five standard deviations away.
@@ -56,35 +55,14 @@ def approx_visit_duration_quantiles(events: DataFrame, quantiles=(0.5, 0.9, 0.99
                     F.col("p.duration_seconds").cast("double").alias("duration_seconds")))
 
 
-# Rows drawn to find heavy-cookie candidates. A cookie holding a share s of
-# all rows shows up in the sample about s * HEAVY_SAMPLE_ROWS times; keeping
-# candidates above half that misses it with probability about
-# exp(-s * HEAVY_SAMPLE_ROWS / 8), which is negligible for s >= 0.1%.
-HEAVY_SAMPLE_ROWS = 1_000_000
-
-
-def heavy_cookies(events: DataFrame, share: float = 0.01, sample_rows: int = HEAVY_SAMPLE_ROWS,
-                  seed: int = 17) -> DataFrame:
+def heavy_cookies(events: DataFrame, share: float = 0.01) -> DataFrame:
     """Cookies holding at least ``share`` of all event rows, with exact counts.
 
-    Two passes instead of a count per cookie over the whole table: candidates
-    are the cookies above ``share / 2`` in a row sample of about
-    ``sample_rows`` rows (at most ``2 / share`` of them, so broadcasting them
-    is bounded), then one scan counts only the candidates. A table smaller
-    than the sample is counted whole.
+    One count per cookie, combined before the shuffle, so a cookie with a
+    large part of all rows arrives as one row per task.
     """
-    total = events.agg(F.count(F.lit(1)).alias("n")).first()[0]
-    if total == 0:
-        return events.select("cookie_id", F.lit(0).cast("long").alias("events")).limit(0)
-    fraction = min(1.0, sample_rows / total)
-    sample = events.sample(fraction=fraction, seed=seed) if fraction < 1.0 else events
-    drawn = sample.where(F.col("cookie_id").isNotNull()).groupBy("cookie_id").agg(
-        F.count(F.lit(1)).alias("_k"))
-    drawn_total = sample.agg(F.count(F.lit(1))).scalar()  # scalar subquery
-    candidates = drawn.where(F.col("_k") >= F.lit(share / 2) * drawn_total).select("cookie_id")
-    bounded = bounded_broadcast(candidates, max_rows=int(2 / share) + 1)
-    counts = (events.join(bounded, "cookie_id", "left_semi")
-              .groupBy("cookie_id").agg(F.count(F.lit(1)).alias("events")))
+    total = events.agg(F.count(F.lit(1))).scalar()
+    counts = events.where(F.col("cookie_id").isNotNull()).groupBy("cookie_id").agg(F.count(F.lit(1)).alias("events"))
     return counts.where(F.col("events") >= F.lit(share) * total)
 
 

@@ -116,9 +116,9 @@ def _neumann(start: DataFrame, matrix: DataFrame, step, tol: float, max_rounds:
         x = _cut(_add(x, inc))
         biggest = inc.agg(F.max(F.abs("v"))).first()[0]
         if biggest is None or biggest < tol:
-            break
+            return x
         m = _cut(_mat_mul(m, m))
-    return x
+    raise RuntimeError(f"the series still changes after {max_rounds} rounds")
 
 
 def transition_probabilities(events: DataFrame) -> DataFrame:

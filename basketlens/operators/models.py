@@ -15,6 +15,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from basketlens.functions import DEFAULT_CODES, EventCodes, count_where
 from basketlens.operators.retail import favourite_counts, first_join_dates
@@ -178,20 +179,30 @@ def cart_add_ratings(events: DataFrame, users: DataFrame, pages: DataFrame,
             .groupBy("user_id", "product_id").agg(F.sum("adds").cast("double").alias("adds")))
 
 
+def dense_ids(keys: DataFrame, key: str, out: str, buckets: int = 4096) -> DataFrame:
+    """Each distinct ``key`` with a number from 0 without gaps. Keys are numbered
+    within hash buckets, and only the buckets' sizes are added up in one place."""
+    keyed = keys.select(key).distinct().withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    starts = sizes.select("_bucket", (F.sum("_size").over(Window.orderBy("_bucket")) - F.col("_size")).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
+    return (keyed.withColumn("_place", place).join(starts, "_bucket")
+            .select(key, (F.col("_start") + F.col("_place") - 1).cast("int").alias(out)))
+
+
 def product_recommendations(events: DataFrame, users: DataFrame, pages: DataFrame, k: int = 5,
                             codes: EventCodes = DEFAULT_CODES, seed: int = 11) -> DataFrame:
     """Top ``k`` products per user from implicit-feedback ALS on cart adds.
 
     Regularisation and confidence scaling were chosen on held-out adds (each
     user's last add hidden): weaker regularisation overfits the few adds per
-    user and ranks below plain popularity. User ids must fit in 32 bits (an
-    ALS requirement); this is checked.
+    user and ranks below plain popularity. ALS takes 32-bit ids, so users are
+    numbered for it.
     """
     ensure_checkpoint_dir(events.sparkSession)
     ratings = cart_add_ratings(events, users, pages, codes)
-    if ratings.agg(F.max("user_id") > F.lit(2**31 - 1)).first()[0]:
-        raise ValueError("user ids above 2**31-1 cannot be used as ALS ids")
-    ratings = ratings.withColumn("user", F.col("user_id").cast("int"))
+    numbers = dense_ids(ratings, "user_id", "user").checkpoint()
+    ratings = ratings.join(numbers, "user_id")
     als = ALS(userCol="user", itemCol="product_id", ratingCol="adds", implicitPrefs=True,
               rank=10, maxIter=10, regParam=1.0, alpha=1.0, seed=seed,
               coldStartStrategy="drop", checkpointInterval=5)
@@ -199,7 +210,7 @@ def product_recommendations(events: DataFrame, users: DataFrame, pages: DataFram
     recs = model.recommendForAllUsers(k)
     names = (pages.where(F.col("product_id").isNotNull())
              .groupBy("product_id").agg(F.min("page_name").alias("product")))
-    out = (recs.select(F.col("user").cast("long").alias("user_id"),
+    out = (recs.join(numbers, "user").select("user_id",
                        F.posexplode("recommendations").alias("pos", "rec"))
            .select("user_id", (F.col("pos") + 1).cast("int").alias("rank"),
                    F.col("rec.product_id").alias("product_id"),

@@ -160,6 +160,7 @@ REFRESH_STEPS = (
 )
 
 PROGRESS_SCHEMA = T.StructType([T.StructField("run_id", T.LongType()),
+                                T.StructField("data_dir", T.StringType()),
                                 T.StructField("step", T.StringType())])
 
 
@@ -176,7 +177,7 @@ def refresh_web_reports(spark: SparkSession, data_dir: str, root: str | None = N
     catalog.ensure_namespace(spark, WEB_DB, root)
     progress_name = _fq(WEB_DB, "refresh_progress")
     location = catalog.create_typed_table(spark, progress_name, PROGRESS_SCHEMA, root)
-    done = [(r["run_id"], r["step"]) for r in spark.table(progress_name).collect()]
+    done = [(r["run_id"], r["step"]) for r in spark.table(progress_name).where(F.col("data_dir") == data_dir).collect()]
     last_run = max((run for run, _ in done), default=0)
     finished = {step for run, step in done if run == last_run}
     if last_run == 0 or len(finished) == len(REFRESH_STEPS):
@@ -184,13 +185,16 @@ def refresh_web_reports(spark: SparkSession, data_dir: str, root: str | None = N
     else:
         run_id = last_run
     executed = 0
-    for step, job, _ in REFRESH_STEPS:
+    for step, job, table in REFRESH_STEPS:
         if step in finished:
+            if table:  # a new session doesn't know the table yet
+                name = _fq(WEB_DB, table)
+                catalog.register_table(spark, name, catalog.table_location(spark, name, root))
             continue
         if stop_after is not None and executed >= stop_after:
             break
         job(spark, data_dir, root)
-        spark.createDataFrame([(run_id, step)], PROGRESS_SCHEMA).write.mode("append").parquet(location)
+        spark.createDataFrame([(run_id, data_dir, step)], PROGRESS_SCHEMA).write.mode("append").parquet(location)
         spark.catalog.refreshTable(progress_name)
         executed += 1
     parts = [spark.table(_fq(WEB_DB, table)).agg(F.count(F.lit(1)).alias("row_count"))
@@ -213,10 +217,3 @@ UNION ALL SELECT 'members', count(*) FROM loyalty_members
 UPSERT_LOYALTY_MEMBERS_SQL = """
 SELECT customer_id, min(join_date) AS join_date FROM loyalty_members GROUP BY customer_id
 """
-
-REFRESH_WEB_REPORTS_SQL = (
-    "SELECT 'product_performance_report' AS report_name, count(*) AS row_count FROM ("
-    + funnel.PRODUCT_FUNNEL_SQL + ") UNION ALL "
-    "SELECT 'product_category_performance_report', count(*) FROM ("
-    + funnel.CATEGORY_FUNNEL_SQL + ") UNION ALL "
-    "SELECT 'campaign_analysis', count(*) FROM (" + camp.CAMPAIGN_ANALYSIS_SQL + ")")

@@ -14,6 +14,7 @@ partitions are left in place for the storage's retention policy to expire.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,11 +30,15 @@ def write_changes(df: DataFrame, batch_id: int, path: str) -> None:
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at ``path``. Any other fault of the read is
+    raised: taking it for a missing table would reset running totals."""
     try:
-        spark.read.parquet(path).limit(1).count()
+        spark.read.parquet(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as fault:
+        if fault.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def snapshot_path(path: str) -> str:

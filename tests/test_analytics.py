@@ -64,12 +64,8 @@ def test_heavy_cookies_meet_the_error_bounds(spark, sf001, duck):
     n = duck.execute("SELECT count(*) FROM web_events").fetchone()[0]
     counts = dict(duck.execute("SELECT cookie_id, count(*) FROM web_events WHERE cookie_id IS NOT NULL "
                                "GROUP BY 1").fetchall())
-    # The whole table, and candidates drawn from a sample of about 5000 rows.
-    for sample_rows in (approx.HEAVY_SAMPLE_ROWS, 5000):
-        found = approx.heavy_cookies(events_of(spark, sf001), sample_rows=sample_rows)
-        got = {r.cookie_id: r.events for r in found.collect()}
-        assert {c for c, k in counts.items() if k >= 0.01 * n} <= set(got)
-        assert all(counts[c] >= 0.005 * n and abs(got[c] - counts[c]) <= 0.001 * n for c in got)
+    got = {r.cookie_id: r.events for r in approx.heavy_cookies(events_of(spark, sf001)).collect()}
+    assert got == {c: k for c, k in counts.items() if k >= 0.01 * n}
 
 
 def test_visit_sample_keeps_whole_visits(spark, data_root):
