@@ -65,7 +65,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 5, id_col: str = "doc_i
     removed = (lines.join(bounded_broadcast(found), "line").where(F.struct("row", "pos") != F.col("first"))
                .groupBy(F.col("row").alias("_row")).agg(F.collect_set("pos").alias("_removed")))
     cut = F.arrow_udf(_kept_lines, "string")
-    return (docs.withColumn("_row", row).join(bounded_broadcast(saved(removed, "removed-lines")), "_row", "left")
+    return (docs.withColumn("_row", row).join(removed.hint("merge"), "_row", "left")
             .withColumns({"n_lines": F.when(F.col(text_col).isNull(), 0).otherwise(F.size(F.split(text_col, "\n"))).cast("long"),
                           "n_removed": F.coalesce(F.size("_removed"), F.lit(0)).cast("long"),
                           text_col: cut(F.col(text_col), F.col("_removed"))})
