@@ -28,19 +28,13 @@ def cart_contents(events: DataFrame, pages: DataFrame, codes: EventCodes = DEFAU
     return carts(events, pages, codes).groupBy("items").agg(F.count(F.lit(1)).alias("visits"))
 
 
-def _pairs_of(items: F.Column) -> F.Column:
-    """All (a, b) with a before b in a sorted array, as an array of structs."""
-    idx = F.sequence(F.lit(0), F.size(items) - 1)
-    return F.flatten(F.transform(idx, lambda i: F.transform(
-        F.slice(items, i + 2, F.size(items)),
-        lambda b: F.struct(F.element_at(items, i + 1).alias("a"), b.alias("b")))))
-
-
 def cart_product_pairs(events: DataFrame, pages: DataFrame, codes: EventCodes = DEFAULT_CODES) -> DataFrame:
     """(product_a, product_b, visits) for every unordered pair carted together."""
     contents = cart_contents(events, pages, codes).where(F.size("items") >= 2)
-    pairs = contents.select(F.explode(_pairs_of(F.col("items"))).alias("p"), "visits")
-    return (pairs.groupBy(F.col("p.a").alias("product_a"), F.col("p.b").alias("product_b"))
+    firsts = contents.select("items", "visits", F.posexplode("items").alias("at", "product_a"))
+    pairs = firsts.select("product_a", "visits", F.explode(
+        F.slice("items", F.col("at") + 2, F.size("items"))).alias("product_b"))
+    return (pairs.groupBy("product_a", "product_b")
             .agg(F.sum("visits").cast("long").alias("visits")))
 
 

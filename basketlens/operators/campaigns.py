@@ -22,6 +22,7 @@ from basketlens.functions import DEFAULT_CODES, EventCodes, count_where, exact_p
 from basketlens.functions.exprs import exact_share
 from basketlens.functions.sqltext import pct_sql
 from basketlens.operators.funnel import _rollup, visit_product_counts
+from basketlens.sources.tables import bounded_broadcast
 
 VISIT_COLUMNS = ["visit_id", "user_id", "visit_start_time", "page_views", "cart_adds",
                  "impression", "click", "purchase", "cart_products"]
@@ -84,18 +85,19 @@ def visit_summary(events: DataFrame, pages: DataFrame, users: DataFrame,
             .select(*VISIT_COLUMNS))
 
 
-def campaign_days(campaigns: DataFrame, whole_end_day: bool = False) -> DataFrame:
+def campaign_days(campaigns: DataFrame, whole_end_day: bool = False, more: tuple[str, ...] = ()) -> DataFrame:
     """One row per campaign row and calendar day its window touches.
 
     Columns: campaign_name, start_date, end_date, _upper (exclusive upper
-    bound when ``whole_end_day``), _day.
+    bound when ``whole_end_day``), _day, and ``more`` columns of the campaigns.
+    The days are broadcast only if a count proves them few.
     """
     upper = F.date_add(F.to_date("end_date"), 1).cast("timestamp_ntz")
-    out = campaigns.select("campaign_name", "start_date", "end_date")
+    out = campaigns.select("campaign_name", "start_date", "end_date", *more)
     if whole_end_day:
         out = out.withColumn("_upper", upper)
-    return out.withColumn(
-        "_day", F.explode(F.sequence(F.to_date("start_date"), F.to_date("end_date"))))
+    first, last = F.to_date("start_date"), F.to_date("end_date")
+    return bounded_broadcast(out.where(first <= last).withColumn("_day", F.explode(F.sequence(first, last))))
 
 
 def _in_window(t: F.Column, whole_end_day: bool) -> F.Column:
@@ -153,26 +155,50 @@ def campaign_performance(analysis: DataFrame) -> DataFrame:
     """Per campaign: visits, users, purchase rate and ad engagement.
 
     ``analysis`` is the campaign analysis table (visit summary rows with a
-    campaign name). The rows are first reduced to one per (campaign, visit,
-    user) so that the distinct counts need one small shuffle.
+    campaign name). All counts come from one aggregate, so it is computed once.
     """
-    per_visit = analysis.groupBy("campaign_name", "visit_id").agg(
-        F.max("purchase").alias("buy"),
-        F.max((F.col("impression") > 0).cast("int")).alias("imp"),
-        F.max((F.col("click") > 0).cast("int")).alias("clk"))
-    has_visit = F.col("visit_id").isNotNull()
-    visits = per_visit.groupBy("campaign_name").agg(
-        count_where(has_visit).alias("visits"),
-        count_where(has_visit & (F.col("buy") == 1)).alias("purchase_visits"),
-        count_where(has_visit & (F.col("imp") == 1)).alias("impression_visits"),
-        count_where(has_visit & (F.col("clk") == 1)).alias("click_visits"))
-    users = analysis.groupBy("campaign_name").agg(F.count_distinct("user_id").alias("users"))
-    return (visits.join(users, "campaign_name")
+    visits_with = lambda condition: F.count_distinct(F.when(condition, F.col("visit_id")))
+    counts = analysis.groupBy("campaign_name").agg(
+        F.count_distinct("visit_id").alias("visits"),
+        F.count_distinct("user_id").alias("users"),
+        visits_with(F.col("purchase") == 1).alias("purchase_visits"),
+        visits_with(F.col("impression") > 0).alias("impression_visits"),
+        visits_with(F.col("click") > 0).alias("click_visits"))
+    return (counts
             .select("campaign_name", "visits", "users", "purchase_visits",
                     exact_percent(F.col("purchase_visits"), F.col("visits")).alias("purchase_rate_percent"),
                     "impression_visits", "click_visits"))
 
 
+def campaign_promoted_products(events: DataFrame, pages: DataFrame, campaigns: DataFrame,
+                               codes: EventCodes = DEFAULT_CODES) -> DataFrame:
+    """Per campaign, the funnel of the products it promotes (1) and of all others (0),
+    over the visits that started inside its window.
+
+    A campaign row promotes the product ids of its range ``a-b``, ends included;
+    an empty range promotes none. Rows that share a name promote the products of
+    each row whose window holds the visit's start.
+    """
+    bound = lambda i: F.regexp_extract("products", r"^\s*(\d+)\s*-\s*(\d+)\s*$", i).try_cast("int")
+    ranges = campaigns.withColumn("range", F.struct(bound(1).alias("low"), bound(2).alias("high")))
+    visits = events.where(F.col("visit_id").isNotNull()).groupBy("visit_id").agg(
+        F.min("event_time").alias("start"), flag_any(F.col("event_type") == codes.purchase).alias("buy"))
+    t = F.col("start")
+    inside = (visits.join(campaign_days(ranges, more=("range",)), (F.to_date(t) == F.col("_day")) & _in_window(t, False))
+              .groupBy("visit_id", "campaign_name").agg(F.max("buy").alias("buy"), F.collect_set("range").alias("ranges")))
+    products = pages.where(F.col("product_id").isNotNull()).select("page_id", "product_id")
+    pairs = events.where(F.col("visit_id").isNotNull()).join(products, "page_id").groupBy("visit_id", "product_id").agg(
+        count_where(F.col("event_type") == codes.view).alias("views"),
+        count_where(F.col("event_type") == codes.cart_add).alias("adds"))
+    promoted = F.exists("ranges", lambda r: F.coalesce(F.col("product_id").between(r["low"], r["high"]), F.lit(False)))
+    single = F.col("adds") == 1
+    return (pairs.join(inside, "visit_id").groupBy("campaign_name", promoted.cast("int").alias("promoted"))
+            .agg(F.sum("views").alias("page_view"), F.sum("adds").alias("cart_adds"),
+                 count_where(single & (F.col("buy") == 0)).alias("abandoned"),
+                 count_where(single & (F.col("buy") == 1)).alias("purchases"))
+            .withColumn("view_to_purchase_percent", exact_percent(F.col("purchases"), F.col("page_view"))))
+
+
 def campaign_uplift(events: DataFrame, campaigns: DataFrame,
                     codes: EventCodes = DEFAULT_CODES) -> DataFrame:
     """Per campaign: purchase rate of visits that started inside its window,

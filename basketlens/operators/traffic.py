@@ -8,7 +8,7 @@ page cannot skew a single task), then summed globally.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions import (DEFAULT_CODES, EventCodes, count_where, exact_percent,
@@ -207,20 +207,82 @@ def user_activity_summary(events: DataFrame, users: DataFrame,
     """Per registered user: cookies, visits, purchasing visits, first and last event.
 
     Events are first collapsed per (cookie, visit), which bounds the rows of
-    a kiosk cookie by its visits; only then are they joined to the users.
+    a kiosk cookie by its visits; only then are they joined to the users. The
+    inner join lets Spark split that cookie; users without events are added last.
     """
     links = users.where(F.col("user_id").isNotNull()).select("user_id", "cookie_id").distinct()
     per_visit = (events.where(F.col("cookie_id").isNotNull())
                  .groupBy("cookie_id", "visit_id")
                  .agg(flag_any(F.col("event_type") == codes.purchase).alias("buy"),
                       F.min("event_time").alias("first_t"), F.max("event_time").alias("last_t")))
-    joined = links.join(per_visit, "cookie_id", "left")
-    return joined.groupBy("user_id").agg(
-        F.count_distinct("cookie_id").alias("cookies"),
+    activity = per_visit.join(links, "cookie_id").groupBy("user_id").agg(
         F.count_distinct("visit_id").alias("visits"),
         F.count_distinct(F.when(F.col("buy") == 1, F.col("visit_id"))).alias("purchase_visits"),
         F.min("first_t").alias("first_event_time"),
         F.max("last_t").alias("last_event_time"))
+    cookies = links.groupBy("user_id").agg(F.count("cookie_id").alias("cookies"))
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return cookies.join(activity, "user_id", "left").select(
+        "user_id", "cookies", zero("visits"), zero("purchase_visits"), "first_event_time", "last_event_time")
+
+
+def _user_links(users: DataFrame) -> DataFrame:
+    return users.where("user_id is not null and cookie_id is not null").select("user_id", "cookie_id").distinct()
+
+
+def user_retention_cohorts(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Per month of first activity and number of months later: how many of the
+    cohort's users were active then, up to the last month with any activity.
+
+    Events are reduced to (cookie, month) before they meet the users, and to one
+    row per cohort, with its counts by month, before the months are laid out.
+    """
+    months = (events.where("event_time is not null and cookie_id is not null")
+              .select("cookie_id", F.trunc(F.to_date("event_time"), "month").alias("month")).distinct())
+    active = months.join(_user_links(users), "cookie_id").select("user_id", "month").distinct()
+    number = lambda c: F.year(c) * 12 + F.month(c)
+    joined = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+    counts = joined.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("n"))
+    cohorts = counts.groupBy("cohort_month").agg(
+        F.sum(F.when(F.col("month") == F.col("cohort_month"), F.col("n"))).alias("cohort_users"),
+        F.map_from_entries(F.collect_list(F.struct(number("month") - number("cohort_month"), "n"))).alias("by_month"),
+        F.max(number("month")).alias("latest"))
+    latest = F.max("latest").over(Window.partitionBy(F.lit(1)))  # one row per cohort month
+    return (cohorts.withColumn("latest", latest)
+            .withColumn("months_later", F.explode(F.sequence(F.lit(0), F.col("latest") - number("cohort_month"))))
+            .withColumn("active_users", F.coalesce(F.try_element_at("by_month", "months_later"), F.lit(0)).cast("long"))
+            .select("cohort_month", "months_later", "cohort_users", "active_users",
+                    exact_percent(F.col("active_users"), F.col("cohort_users")).alias("retention_percent")))
+
+
+def last_ad_click_attribution(events: DataFrame, users: DataFrame, codes: EventCodes = DEFAULT_CODES) -> DataFrame:
+    """Per user and purchasing visit: the user's last ad click at or before the
+    purchase, in any visit and on any of the user's cookies (NULL if none).
+
+    The last click is looked up within the day of the purchase, and otherwise
+    taken from the last earlier day with a click, so that no task has to sort
+    all events of a busy shared browser.
+    """
+    links = _user_links(users)
+    timed = events.where("event_time is not null and cookie_id is not null")
+    bought = (timed.where((F.col("event_type") == codes.purchase) & F.col("visit_id").isNotNull())
+              .groupBy("cookie_id", "visit_id").agg(F.min("event_time").alias("time"))
+              .join(links, "cookie_id").groupBy("user_id", "visit_id").agg(F.min("time").alias("time")))
+    clicks = (timed.where(F.col("event_type") == codes.click)
+              .groupBy("cookie_id", F.col("event_time").alias("time")).agg(F.min("page_id").alias("page_id"))
+              .join(links, "cookie_id").groupBy("user_id", "time").agg(F.min("page_id").alias("page_id"))
+              .select("user_id", "time", F.struct("time", "page_id").alias("click")))
+    rows = bought.unionByName(clicks, allowMissingColumns=True).withColumn("day", F.to_date("time"))
+    same_day = (Window.partitionBy("user_id", "day").orderBy("time")
+                .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    found = rows.withColumn("today", F.max("click").over(same_day)).where("visit_id is not null")
+    earlier_days = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (rows.groupBy("user_id", "day").agg(F.max("click").alias("click"))
+            .select("user_id", "day", F.max("click").over(earlier_days).alias("before")))
+    last = F.coalesce("today", "before")
+    return found.join(days, ["user_id", "day"]).select(
+        "user_id", "visit_id", F.col("time").alias("purchase_time"),
+        last["time"].alias("click_time"), last["page_id"].alias("click_page_id"))
 
 
 def page_transitions(events: DataFrame) -> DataFrame:

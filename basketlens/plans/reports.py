@@ -8,15 +8,16 @@ after a stop, and leaves each table holding its rows exactly once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.operators import campaigns as camp
 from basketlens.operators import funnel, retail
-from basketlens.session import ensure_checkpoint_dir
 from basketlens.sources import catalog, schemas
-from basketlens.sources.lookups import split_campaigns
+from basketlens.sources.lookups import read_lookup_csv, split_campaigns, write_lookup_csv
 from basketlens.sources.tables import load_restaurant, load_web_shop, read_table
 
 RESTAURANT_DB = "restaurant"
@@ -71,6 +72,39 @@ def load_click_lookups(spark: SparkSession, data_dir: str, root: str | None = No
                                _fq(WEB_DB, "campaign_identifier"), root)
 
 
+#: Lookup -> schema of its CSV file, its id column and its name column.
+LOOKUP_FILES = {
+    "event_identifier": (schemas.EVENT_IDENTIFIER, "event_type", "event_name"),
+    "page_hierarchy": (schemas.PAGE_HIERARCHY, "page_id", "page_name"),
+    "campaign_identifier": (schemas.CAMPAIGN_IDENTIFIER_RAW, "campaign_id", "campaign_name"),
+}
+LOOKUP_ROWS = T.StructType([
+    T.StructField("lookup", T.StringType()), T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType()),
+    T.StructField("product_category", T.StringType()), T.StructField("product_id", T.IntegerType()),
+    T.StructField("products", T.StringType()), T.StructField("start_date", T.TimestampNTZType()),
+    T.StructField("end_date", T.TimestampNTZType())])
+
+
+def load_lookup_csv_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Export the three lookups as CSV files, then load those files into typed
+    tables named ``web_shop.<lookup>_csv``. Campaigns with an empty or invalid
+    bound go to ``web_shop.campaign_csv_quarantine``. Returns every other row
+    loaded, with the columns of all lookups side by side."""
+    catalog.ensure_namespace(spark, WEB_DB, root)
+    loaded = []
+    for lookup, (schema, id_column, name_column) in LOOKUP_FILES.items():
+        path = f"{catalog.table_location(spark, _fq(WEB_DB, 'files'), root)}/{lookup}"
+        write_lookup_csv(read_table(spark, data_dir, lookup), path)
+        rows = read_lookup_csv(spark, path, schema)
+        if lookup == "campaign_identifier":
+            rows, quarantine = split_campaigns(rows)
+            catalog.write_table(spark, quarantine, _fq(WEB_DB, "campaign_csv_quarantine"), root)
+        stored = catalog.write_table(spark, rows, _fq(WEB_DB, f"{lookup}_csv"), root)
+        loaded.append(catalog.conform(stored.withColumns(
+            {"lookup": F.lit(lookup), "id": F.col(id_column), "name": F.col(name_column)}), LOOKUP_ROWS))
+    return loaded[0].unionByName(loaded[1]).unionByName(loaded[2])
+
+
 def build_product_performance_report(spark: SparkSession, data_dir: str,
                                      root: str | None = None) -> DataFrame:
     """Rebuild ``web_shop.product_performance_report`` and return it."""
@@ -121,24 +155,36 @@ MEMBERS_SCHEMA = T.StructType([T.StructField("customer_id", T.StringType()),
                                T.StructField("join_date", T.DateType())])
 
 
+MEMBER_VERSIONS_SCHEMA = T.StructType([T.StructField("source", T.StringType()),
+                                       T.StructField("version", T.LongType()),
+                                       T.StructField("folder", T.StringType())])
+
+
 def merge_members(spark: SparkSession, incoming: DataFrame, name: str,
-                  root: str | None = None) -> DataFrame:
+                  root: str | None = None, source: str = "") -> DataFrame:
     """Merge enrolment rows into the members table keyed by customer_id.
 
     Each customer keeps its earliest non-NULL join date. The merge is a
     min over the union of stored and incoming rows, so it is idempotent and
     order-free: merging again, in another order or in batches gives the same
-    table. The merged result is checkpointed to shared storage before the
-    table is rewritten, which cuts its lineage from the files being replaced.
+    table. Every merge writes a new version to a folder of its own and then
+    records it, so a stop at any point leaves the last recorded version whole.
+    Each ``source`` has its own versions; ``name`` shows the one merged last.
     """
-    ensure_checkpoint_dir(spark)
-    location = catalog.create_typed_table(spark, name, MEMBERS_SCHEMA, root)
-    current = spark.table(name)
-    merged = (current.unionByName(catalog.conform(incoming, MEMBERS_SCHEMA))
-              .groupBy("customer_id").agg(F.min("join_date").alias("join_date"))
-              .checkpoint(eager=True))
-    merged.write.mode("overwrite").parquet(location)
-    spark.catalog.refreshTable(name)
+    versions_name = f"{name}_versions"
+    versions_at = catalog.create_typed_table(spark, versions_name, MEMBER_VERSIONS_SCHEMA, root)
+    last = (spark.table(versions_name).where(F.col("source") == source)
+            .orderBy(F.desc("version"), "folder").first())
+    rows = catalog.conform(incoming, MEMBERS_SCHEMA)
+    if last:
+        rows = rows.unionByName(spark.read.schema(MEMBERS_SCHEMA).parquet(last.folder))
+    folder = f"{catalog.table_location(spark, name, root)}/{uuid.uuid4().hex}"
+    rows.groupBy("customer_id").agg(F.min("join_date").alias("join_date")).write.parquet(folder)
+    (spark.createDataFrame([(source, last.version + 1 if last else 1, folder)], MEMBER_VERSIONS_SCHEMA)
+     .coalesce(1).write.mode("append").parquet(versions_at))
+    spark.catalog.refreshTable(versions_name)
+    catalog.drop_report(spark, name)
+    catalog.register_table(spark, name, folder, MEMBERS_SCHEMA)
     return spark.table(name)
 
 
@@ -146,7 +192,7 @@ def upsert_loyalty_members(spark: SparkSession, data_dir: str, root: str | None
     """Merge the enrolment source into ``restaurant.members_current``."""
     catalog.ensure_namespace(spark, RESTAURANT_DB, root)
     return merge_members(spark, read_table(spark, data_dir, "loyalty_members"),
-                         _fq(RESTAURANT_DB, "members_current"), root)
+                         _fq(RESTAURANT_DB, "members_current"), root, source=data_dir)
 
 
 # --- Scheduled refresh --------------------------------------------------------

@@ -205,6 +205,21 @@ def campaign_product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return camp.campaign_product_funnel(shop.events, shop.pages, valid_campaigns(shop.campaigns_raw))
 
 
+def campaign_promoted_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return camp.campaign_promoted_products(shop.events, shop.pages, valid_campaigns(shop.campaigns_raw))
+
+
+def last_ad_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return traffic.last_ad_click_attribution(shop.events, shop.users)
+
+
+def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return traffic.user_retention_cohorts(shop.events, shop.users)
+
+
 # --- Approximate answers and sampling ------------------------------------------
 
 def approx_monthly_visits(spark: SparkSession, data_dir: str) -> DataFrame:

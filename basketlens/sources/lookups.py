@@ -63,15 +63,25 @@ def valid_campaigns(raw: DataFrame) -> DataFrame:
     return split_campaigns(raw)[0]
 
 
+#: Quotes inside text are doubled and outer spaces belong to the text.
+CSV_FORMAT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n", "nullValue": "",
+              "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_lookup_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a lookup exported as CSV: header row, empty field as NULL.
+    """Read a lookup exported as CSV: header row, empty field as NULL, line
+    breaks allowed inside quotes.
 
     Times stay text here and go through ``split_campaigns``; failing fast on
     a malformed row keeps bad lookups from loading half way.
     """
-    return (spark.read.schema(schema)
-            .options(header=True, mode="FAILFAST", emptyValue=None, nullValue="")
-            .csv(path))
+    return spark.read.schema(schema).options(mode="FAILFAST", multiLine=True, **CSV_FORMAT).csv(path)
+
+
+def write_lookup_csv(df: DataFrame, path: str) -> None:
+    """Write a lookup as CSV so that ``read_lookup_csv`` returns its text exactly,
+    except that empty text comes back as NULL."""
+    df.write.mode("overwrite").options(quoteAll=True, **CSV_FORMAT).csv(path)
 
 
 CAMPAIGN_RAW_SCHEMA = schemas.CAMPAIGN_IDENTIFIER_RAW

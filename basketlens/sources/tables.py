@@ -94,7 +94,7 @@ class WebShop:
 
     @cached_property
     def campaigns_raw(self) -> DataFrame:
-        return read_lookup(self._spark, self._dir, "campaign_identifier")
+        return read_table(self._spark, self._dir, "campaign_identifier")
 
 
 def load_restaurant(spark: SparkSession, data_dir: str) -> Restaurant:
