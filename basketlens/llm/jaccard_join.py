@@ -191,8 +191,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     entries = (index.where("id is not null").select("class", "size", "matches", F.posexplode("prefix").alias("pos", "token"))
                .select("token", "class", "size", "matches", "pos",
                        (F.floor(most * (100 + percent) / percent + 1e-6) - F.col("size")).alias("widest")))
-    several = saved(entries.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-                    .where("low < high").select("token"), "shared-shingles")
+    # Counting rows instead of classes also keeps shingles that only copies share, but shuffles fewer bytes.
+    several = saved(entries.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("token"), "shared-shingles")
     postings = saved(entries.join(bounded_broadcast(several, _SMALL_SHINGLES), "token").distinct(), "postings")
 
     first = index.where("id is not null and class is not null").groupBy("class").agg(F.min("id").alias("id"))
