@@ -21,7 +21,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm.windows import shingle_set
@@ -37,8 +38,8 @@ COMMON_SHINGLES = 1 << 17
 _TALLY = 1 << 21
 #: Class ids that are sent to all tasks instead of shuffling the texts to them.
 _SMALL_IDS = 1 << 20
-#: Shared shingles that are sent to all tasks instead of shuffling the index to them.
-_SMALL_SHINGLES = 1 << 22
+#: log2 of the bits in the table of shared shingles that all tasks get (16 MB).
+_TABLE_BITS = 27
 
 
 def _class_id(shingles: np.ndarray) -> int:
@@ -116,6 +117,40 @@ def _indexed(k: int, percent: int, common: np.ndarray, cost: np.ndarray):
     return run
 
 
+def _shared_table(entries: DataFrame) -> np.ndarray:
+    """Bits at the hashes of all shingles that several rows of the index hold.
+    Its size is fixed. The more shingles are shared, the more others it lets
+    through; those find no partner later."""
+    bit = F.col("token").bitwiseAND((1 << _TABLE_BITS) - 1) + 1  # Spark's first bitmap starts at 1
+    several = entries.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(bit.alias("bit"))
+    parts = (several.groupBy(F.bitmap_bucket_number("bit").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")))
+    table = np.zeros((1 << _TABLE_BITS) // 8, np.uint8)
+    for row in parts.collect():
+        at = (row["part"] - 1) * len(row["bits"])
+        table[at:at + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
+    return table
+
+
+def _maybe_shared(spark: SparkSession, table: np.ndarray):
+    """A function from a prefix to the positions and shingles that the table holds."""
+    shared = spark.sparkContext.broadcast(table)
+
+    def find_in(prefixes: pa.Array) -> pa.Array:
+        tokens = prefixes.flatten().to_numpy()
+        ends = np.concatenate(([0], np.cumsum(pc.list_value_length(prefixes).to_numpy()))).astype(np.int64)
+        bits = tokens & ((1 << _TABLE_BITS) - 1)
+        kept = np.flatnonzero(shared.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1)
+        row = np.searchsorted(ends, kept, side="right") - 1
+        found = pa.StructArray.from_arrays([pa.array(kept - ends[row], pa.int32()), pa.array(tokens[kept])], ["pos", "token"])
+        return pa.ListArray.from_arrays(np.searchsorted(kept, ends).astype(np.int32), found)
+
+    def find(prefixes: pa.Array) -> pa.Array:
+        return pa.concat_arrays([find_in(prefixes.slice(i, 500)) for i in range(0, max(1, len(prefixes)), 500)])
+
+    return F.arrow_udf(find, "array<struct<pos: int, token: bigint>>")
+
+
 def _full_sets(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,22 +213,24 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     frequent = (texts.select("text").mapInArrow(_repeated(k), "token long, n long")
               .groupBy("token").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "token").limit(COMMON_SHINGLES).toPandas())
-    frequent["token"] = frequent["token"].to_numpy(np.int64).view(np.uint64)
-    frequent = frequent.sort_values("token")
-    common, cost = frequent["token"].to_numpy(np.uint64), frequent["n"].to_numpy(np.int64)
+              .orderBy(F.desc("n"), "token").limit(COMMON_SHINGLES).toArrow())
+    common, cost = frequent["token"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
+    order = np.argsort(common)
+    common, cost = common[order], cost[order]
 
     index = saved(texts.mapInArrow(_indexed(k, percent, common, cost),
                                    "id long, class long, size long, matches int, prefix array<long>"), "prefixes")
     # From a position in the prefix on, only so many shingles can be common. A link
     # needs common * (100 + p) >= p * (size + other size), which bounds the other size.
     most = F.col("size") - F.col("pos") + F.col("matches") - 1
-    entries = (index.where("id is not null").select("class", "size", "matches", F.posexplode("prefix").alias("pos", "token"))
+    # Counting rows instead of classes also keeps shingles that only copies share, but shuffles fewer bytes.
+    listed = index.where("id is not null")
+    maybe_shared = _maybe_shared(spark, _shared_table(listed.select(F.explode("prefix").alias("token"))))
+    entries = (listed.select("class", "size", "matches", maybe_shared("prefix").alias("found"))
+               .select("class", "size", "matches", F.inline("found"))
                .select("token", "class", "size", "matches", "pos",
                        (F.floor(most * (100 + percent) / percent + 1e-6) - F.col("size")).alias("widest")))
-    # Counting rows instead of classes also keeps shingles that only copies share, but shuffles fewer bytes.
-    several = saved(entries.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("token"), "shared-shingles")
-    postings = saved(entries.join(bounded_broadcast(several, _SMALL_SHINGLES), "token").distinct(), "postings")
+    postings = saved(entries.distinct(), "postings")
 
     first = index.where("id is not null and class is not null").groupBy("class").agg(F.min("id").alias("id"))
 
