@@ -49,6 +49,7 @@ def leaf_budgets(leaves: DataFrame, n_levels: int, total_tokens: float | None, m
         usual = F.pow(F.sum("tokens").over(Window.partitionBy(*path)), F.lit(float(temperature)))
         name = F.concat_ws("/", *path)
         table = table.withColumn(f"weight{i}", F.coalesce(F.try_element_at(given, name), usual) if weights else usual)
+    table = saved(table, "mix-weights")  # each step reads it several times
     if total_tokens is None:
         for i in range(n_levels):
             nodes = table.select(*levels[:i + 1], F.col(f"weight{i}").alias("weight")).distinct()
@@ -62,7 +63,7 @@ def leaf_budgets(leaves: DataFrame, n_levels: int, total_tokens: float | None, m
         nodes = table.groupBy(*path).agg((F.sum("tokens") * max_epochs).cast("double").alias("supply"),
                                          F.first(f"weight{i}").alias("weight"), F.first("budget").alias("budget"))
         nodes = _shared_out(nodes.withColumn("node", F.col(path[-1])).withColumn("root", F.lit(0)), path[:-1] or ["root"])
-        table = table.drop("budget").join(nodes.select(*path, "budget"), path)
+        table = saved(table.drop("budget").join(nodes.select(*path, "budget"), path), "mix-budgets")
     return table.select(*levels, "tokens", "budget")
 
 
