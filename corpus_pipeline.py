@@ -31,10 +31,26 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
             .select(docs.columns))
 
 
+def _without_repeats(rows: DataFrame) -> DataFrame:
+    """One row per ``_row``. Only rows that do repeat are grouped."""
+    repeated = saved(rows.groupBy("_row").count().where("count > 1").select("_row"), "repeated-rows")
+    if repeated.isEmpty():
+        return rows
+    once = rows.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return saved(rows.join(repeated, "_row", "left_anti").unionByName(once), "distinct-rows")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    others = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Rows are told apart by id and text together, so repeated deliveries of a
+    document count once, and different texts under one id, or without an id, are
+    documents of their own."""
+    rows = _without_repeats(docs.withColumn("_row", F.xxhash64("doc_id", "text")))
+    groups = near_duplicate_groups(rows, id_col="_row").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

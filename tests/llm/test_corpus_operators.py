@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from basketlens.llm import decontamination, jaccard_join, language_id, line_dedup, mixing, private_data, quality, sharding, token_counts, vector_search
 
 SCHEMA = "doc_id long, text string, lang string, source string, label string, class long, copies int"
@@ -58,6 +59,15 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     assert jaccard_join.near_duplicate_groups(table(spark, [])).count() == 0
 
 
+def test_pipeline_tells_documents_apart_by_id_and_text(spark):
+    rng = random.Random(9)
+    a, b, c, d = (prose(rng, 40) for _ in range(4))
+    rows = [(1, a), (5, a), (5, b), (7, c), (7, c), (7, c), (None, d), (None, d), (None, a), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(1, a), (5, b), (7, c), (None, d), (8, None)], key=str)
+
+
 def test_personal_data_equals_plain_patterns(spark):
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
              "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
