@@ -25,8 +25,12 @@ MIX_TEMPERATURE = 0.7
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Set ``lang`` to the language of the text; documents without any go."""
-    found = docs.withColumn("_found", language_of(docs, sample_languages(docs))("text"))
+    """Set ``lang`` to the language of the text; documents without any go. If no
+    document names its language, those with a letter stay as they are."""
+    samples = sample_languages(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_found", language_of(docs, samples)("text"))
     return (found.where(F.col("_found.lang") != UNKNOWN).withColumn("lang", F.col("_found.lang"))
             .select(docs.columns))
 

@@ -68,6 +68,11 @@ def test_pipeline_tells_documents_apart_by_id_and_text(spark):
     assert sorted(map(tuple, got), key=str) == sorted([(1, a), (5, b), (7, c), (None, d), (8, None)], key=str)
 
 
+def test_pipeline_keeps_texts_when_no_language_is_named(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 ...", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [tuple(r) for r in corpus_pipeline.identify_language(spark, docs, "").collect()] == [(1, "some text", None)]
+
+
 def test_personal_data_equals_plain_patterns(spark):
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
              "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
