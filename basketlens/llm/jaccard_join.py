@@ -97,11 +97,11 @@ def _indexed(k: int, percent: int, common: np.ndarray, cost: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             classes, sizes, needs, prefixes, seen = [], [], [], [], set()
-            for text in batch.column("text"):
+            for row_id, text in zip(batch.column("id"), batch.column("text")):
                 shingles = shingle_set(text.as_py(), k)
                 name = _class_id(shingles) if len(shingles) else None
                 prefix, matches = shingles[:0], 0
-                if name is not None and name not in seen:  # a copy adds nothing to the index
+                if name is not None and row_id.is_valid and name not in seen:  # a copy adds nothing to the index
                     seen.add(name)
                     prefix, matches = _prefix(shingles, common, cost, percent)
                 classes.append(name)

@@ -59,6 +59,14 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     assert jaccard_join.near_duplicate_groups(table(spark, [])).count() == 0
 
 
+def test_copy_without_id_hides_no_links(spark):
+    words = prose(random.Random(4), 60).split()
+    text, near = " ".join(words), " ".join([*words[:-1], "other"])
+    docs = spark.createDataFrame([(None, text), (1, text), (2, near)], "doc_id long, text string").coalesce(1)
+    got = jaccard_join.near_duplicate_groups(docs).where("doc_id is not null").collect()
+    assert {r.doc_id: r.component_id for r in got} == {1: 1, 2: 1}
+
+
 def test_pipeline_tells_documents_apart_by_id_and_text(spark):
     rng = random.Random(9)
     a, b, c, d = (prose(rng, 40) for _ in range(4))
