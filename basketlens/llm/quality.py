@@ -1,16 +1,18 @@
 """Text quality by the votes of similar labelled texts.
 
-Texts become vectors of how their characters follow one another and how often
-words repeat, weighted and reduced by latent semantic analysis. All labelled
+Texts become vectors of their words, of how their characters follow one another
+and of how often words repeat, weighted and reduced by latent semantic analysis. All labelled
 vectors go to every task; each text is compared with all of them in blocks, and its
 nearest neighbours vote with the weight of their similarity.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import islice
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +42,12 @@ def _character_classes() -> np.ndarray:
 _CLASS = _character_classes()
 _CLASSES = int(_CLASS.max()) + 1
 #: Pairs of classes, words that repeat the word before, and other words.
-TERMS = _CLASSES**2 + 2
+_SHAPES = _CLASSES**2 + 2
+#: Buckets that words are hashed to.
+_BUCKETS = 2048
+TERMS = _SHAPES + _BUCKETS
+#: Words are runs of digits, ASCII letters and non-ASCII characters.
+_TO_SPACE = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(256))
 
 
 def term_counts(text: bytes | None) -> np.ndarray:
@@ -48,10 +55,12 @@ def term_counts(text: bytes | None) -> np.ndarray:
     counts = np.zeros(TERMS, np.float32)
     for at in range(0, len(text), _BLOCK):
         codes = _CLASS[np.frombuffer(text, np.uint8, min(_BLOCK + 1, len(text) - at), at)]
-        counts[:-2] += np.bincount(codes[:-1] * np.uint16(_CLASSES) + codes[1:], minlength=TERMS - 2)
+        counts[:_SHAPES - 2] += np.bincount(codes[:-1] * np.uint16(_CLASSES) + codes[1:], minlength=_SHAPES - 2)
     words = text.split()
     repeats = sum(map(eq, words, islice(words, 1, None)))
-    counts[-2:] = repeats, len(words) - repeats
+    counts[_SHAPES - 2:_SHAPES] = repeats, len(words) - repeats
+    for word, n in Counter(text.lower().translate(_TO_SPACE).split()).items():
+        counts[_SHAPES + crc32(word) % _BUCKETS] += n
     return counts
 
 
@@ -61,16 +70,31 @@ class NeighbourVote:
     def __init__(self, counts: np.ndarray, labels: np.ndarray):
         self.weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
         terms = self._terms(counts)
-        _, axes = np.linalg.eigh(terms.T @ terms)
-        self.axes = np.ascontiguousarray(axes[:, ::-1][:, :DIMENSIONS].astype(np.float32))
+        self.axes = self._main_axes(terms)
         self.vectors, self.labels = self._unit(terms @ self.axes), labels.astype(np.float32)
 
+    @staticmethod
+    def _main_axes(terms: np.ndarray) -> np.ndarray:
+        """The directions in which the rows are longest, by repeated projection:
+        a matrix of all pairs of terms would take much more memory."""
+        axes = np.random.default_rng(0).standard_normal((terms.shape[1], 2 * DIMENSIONS), np.float32)
+        for _ in range(20):
+            axes = np.linalg.qr(terms.T @ (terms @ axes))[0]
+        rows = terms @ axes
+        _, turn = np.linalg.eigh(rows.T @ rows)
+        return np.ascontiguousarray(axes @ turn[:, ::-1][:, :DIMENSIONS])
+
     @staticmethod
     def _unit(rows: np.ndarray) -> np.ndarray:
         return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
     def _terms(self, counts: np.ndarray) -> np.ndarray:
-        return self._unit(np.log1p(counts) * self.weights)
+        """Weighted terms; shapes and words count alike, however many there are."""
+        terms = np.log1p(counts)
+        terms *= self.weights
+        for part in (terms[:, :_SHAPES], terms[:, _SHAPES:]):
+            part /= np.maximum(np.sqrt(np.einsum("ij,ij->i", part, part)), 1e-12)[:, None]
+        return terms
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         near = self._unit(self._terms(counts) @ self.axes) @ self.vectors.T
@@ -82,8 +106,13 @@ class NeighbourVote:
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = [term_counts(t.as_py()).astype(np.float32).tobytes() for t in batch.column("text")]
-        yield pa.record_batch([pa.array(counts, pa.binary()), batch.column("label")], ["counts", "label"])
+        terms, counts = [], []
+        for text in batch.column("text"):
+            row = term_counts(text.as_py())
+            terms.append(np.flatnonzero(row).astype(np.int32).tobytes())
+            counts.append(row[row > 0].tobytes())
+        yield pa.record_batch([pa.array(terms, pa.binary()), pa.array(counts, pa.binary()), batch.column("label")],
+                              ["terms", "counts", "label"])
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -96,10 +125,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
               .orderBy(F.xxhash64("_id"), "label").limit(MAX_LABELLED))
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("binary").alias("text")).where("octet_length(text) > 0")
     rows = (texts.join(F.broadcast(chosen), "_id").select("text", "label")
-            .mapInArrow(_counted, "counts binary, label double").toPandas())
+            .mapInArrow(_counted, "terms binary, counts binary, label double").toPandas())
     if rows.empty:
         return None
-    return NeighbourVote(np.stack([np.frombuffer(x, np.float32) for x in rows["counts"]]), rows["label"].to_numpy())
+    counts = np.zeros((len(rows), TERMS), np.float32)
+    for row, terms, n in zip(counts, rows["terms"], rows["counts"]):
+        row[np.frombuffer(terms, np.int32)] = np.frombuffer(n, np.float32)
+    return NeighbourVote(counts, rows["label"].to_numpy())
 
 
 def quality_of(docs: DataFrame, model: NeighbourVote | None):

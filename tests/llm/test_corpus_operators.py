@@ -177,6 +177,15 @@ def test_quality_of_held_out_texts(spark):
     assert quality.fit_quality(docs, labels.limit(0)) is None
 
 
+def test_quality_depends_on_words(spark):
+    rng = random.Random(11)
+    texts = [" ".join(rng.choice(WORDS[i % 2::2]) for _ in range(40)) + "." for i in range(300)]
+    docs = table(spark, texts)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    scored = docs.where("doc_id >= 200").select("doc_id", quality.quality_of(docs, quality.fit_quality(docs, labels))("text").alias("s"))
+    assert all((r.s > 0.5) == (r.doc_id % 2 == 1) for r in scored.collect())
+
+
 @pytest.mark.parametrize("limit", [2_000, 100])
 def test_shards_fit_and_hold_every_row(spark, limit):
     rng = random.Random(1)
