@@ -109,6 +109,16 @@ def test_unnamed_credentials_are_found(spark):
     assert [tuple(s) for s in found.spans] == [("credential", 5, 29)]
 
 
+def test_rare_credentials_are_learned_among_many_other_values(spark, monkeypatch):
+    monkeypatch.setattr(private_data, "SAMPLE", 100)
+    rng = random.Random(12)
+    secret = lambda: hashlib.sha256(str(rng.random()).encode()).hexdigest()[:24]
+    clean = [" ".join(f"{rng.randint(1000, 9999)}-{rng.randint(10, 99)}-{rng.randint(10, 99)}" for _ in range(50)) for _ in range(400)]
+    texts = [*clean, *(f"{prose(rng, 8)} password={secret()} and" for _ in range(120))]
+    found = private_data.find_private_data(table(spark, texts)).collect()
+    assert all([s.kind for s in r.spans] == ["credential"] * (r.doc_id >= 400) for r in found)
+
+
 def test_benchmark_scan_equals_all_windows(spark):
     rng = random.Random(2)
     items = [(i, prose(rng, n)) for i, n in enumerate([30, 13, 12, 4, 20])] + [(9, None), (10, "?!")]
