@@ -17,8 +17,10 @@ from basketlens.llm.private_data import find_private_data, spans_text
 from basketlens.llm.quality import fit_quality, quality_of
 from basketlens.llm.sharding import assign_shards
 from basketlens.llm.token_counts import token_counter
+from basketlens.llm.vector_codes import compress_vectors
 from basketlens.llm.vector_search import nearest_vectors
-from basketlens.sources.tables import read_table
+from basketlens.llm.worktables import saved
+from basketlens.sources.tables import bounded_broadcast, read_table
 
 
 def _fold(id_col: str, folds: int) -> Column:
@@ -110,3 +112,14 @@ def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3)
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth one."""
     return nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, top=20)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as a code of four bytes, with its error and that of all
+    embeddings of its label, which shows the labels that lose most by it."""
+    coded, codebooks = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    rows = saved(coded.select("row.vec_id", "row.label", "code", "error"), "vector-codes")
+    labels = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = F.sha2(F.lit(",".join(map(str, codebooks.ravel().tolist()))), 256)
+    return (rows.join(bounded_broadcast(labels), F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256")))
