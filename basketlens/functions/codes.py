@@ -43,3 +43,6 @@ class RetailRules:
 
 
 DEFAULT_RULES = RetailRules()
+
+#: The account that restaurant sales without a customer of their own are booked on.
+WALK_IN = "C000000000"

@@ -195,63 +195,6 @@ def upsert_loyalty_members(spark: SparkSession, data_dir: str, root: str | None
                          _fq(RESTAURANT_DB, "members_current"), root, source=data_dir)
 
 
-# --- Scheduled refresh --------------------------------------------------------
-
-REFRESH_STEPS = (
-    ("load_click_lookups", load_click_lookups, None),
-    ("product_performance_report", build_product_performance_report, "product_performance_report"),
-    ("product_category_performance_report", build_category_performance_report,
-     "product_category_performance_report"),
-    ("campaign_analysis", build_campaign_analysis, "campaign_analysis"),
-)
-
-PROGRESS_SCHEMA = T.StructType([T.StructField("run_id", T.LongType()),
-                                T.StructField("data_dir", T.StringType()),
-                                T.StructField("step", T.StringType())])
-
-
-def refresh_web_reports(spark: SparkSession, data_dir: str, root: str | None = None,
-                        stop_after: int | None = None) -> DataFrame:
-    """Load the lookups and rebuild the three web reports, in order, resumably.
-
-    Finished steps are recorded in ``web_shop.refresh_progress``. A run that
-    stopped part way is resumed at its first unfinished step; once all steps
-    are done the next call starts a new run. ``stop_after`` ends the run
-    after that many steps (used to exercise resuming). Returns
-    (report_name, row_count) for the three reports.
-    """
-    catalog.ensure_namespace(spark, WEB_DB, root)
-    progress_name = _fq(WEB_DB, "refresh_progress")
-    location = catalog.create_typed_table(spark, progress_name, PROGRESS_SCHEMA, root)
-    done = [(r["run_id"], r["step"]) for r in spark.table(progress_name).where(F.col("data_dir") == data_dir).collect()]
-    last_run = max((run for run, _ in done), default=0)
-    finished = {step for run, step in done if run == last_run}
-    if last_run == 0 or len(finished) == len(REFRESH_STEPS):
-        run_id, finished = last_run + 1, set()
-    else:
-        run_id = last_run
-    executed = 0
-    for step, job, table in REFRESH_STEPS:
-        if step in finished:
-            if table:  # a new session doesn't know the table yet
-                name = _fq(WEB_DB, table)
-                catalog.register_table(spark, name, catalog.table_location(spark, name, root))
-            continue
-        if stop_after is not None and executed >= stop_after:
-            break
-        job(spark, data_dir, root)
-        spark.createDataFrame([(run_id, data_dir, step)], PROGRESS_SCHEMA).write.mode("append").parquet(location)
-        spark.catalog.refreshTable(progress_name)
-        executed += 1
-    parts = [spark.table(_fq(WEB_DB, table)).agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(table).alias("report_name"), "row_count")
-             for _, _, table in REFRESH_STEPS if table and spark.catalog.tableExists(_fq(WEB_DB, table))]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 # --- Reference SQL (DuckDB) ---------------------------------------------------
 
 LOAD_RETAIL_TABLES_SQL = """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import models, retail
+from basketlens.operators import effects, forecast, models, retail
 from basketlens.sources.tables import load_restaurant
 
 
@@ -116,3 +116,18 @@ def menu_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     r = load_restaurant(spark, data_dir)
     return models.customer_segments(r.sales, r.menu, r.members)
+
+
+def loyalty_programme_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = load_restaurant(spark, data_dir)
+    return effects.loyalty_programme_effect(r.sales, r.menu, r.members)
+
+
+def menu_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = load_restaurant(spark, data_dir)
+    return forecast.menu_demand_forecast(r.sales, r.menu)
+
+
+def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = load_restaurant(spark, data_dir)
+    return forecast.customer_value_forecast(r.sales, r.menu)

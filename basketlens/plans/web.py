@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators import campaigns as camp
-from basketlens.operators import approx, baskets, funnel, graph, models, quality, traffic
+from basketlens.operators import approx, baskets, effects, funnel, graph, models, quality, traffic
 from basketlens.sources.lookups import valid_campaigns
 from basketlens.sources.tables import load_web_shop
 
@@ -278,3 +278,8 @@ def purchase_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = _shop(spark, data_dir)
     return models.product_recommendations(shop.events, shop.users, shop.pages)
+
+
+def campaign_uplift_same_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return effects.campaign_uplift_same_weeks(shop.events, valid_campaigns(shop.campaigns_raw))

@@ -7,6 +7,8 @@ times and always leaves exactly one copy of each table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,16 +109,30 @@ def register_table(spark: SparkSession, name: str, location: str,
         spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION '{location}'")
 
 
+def publish_table(spark: SparkSession, name: str, folder: str, schema: T.StructType) -> DataFrame:
+    """Let the table ``name`` show the rows of a finished folder from now on.
+
+    A table that exists with this schema is switched in one step, so readers always
+    find it. The folder it showed before is left to the storage's retention policy."""
+    types = lambda fields: [(f.name, f.dataType) for f in fields]
+    if spark.catalog.tableExists(name) and types(spark.table(name).schema) == types(schema):
+        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{folder}'")
+    else:
+        drop_report(spark, name)
+        register_table(spark, name, folder, schema)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def write_table(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> DataFrame:
-    """Replace the table ``name`` with ``df`` (drop, write, register) and return it.
+    """Replace the table ``name`` with ``df`` and return it.
 
-    Rerunning leaves exactly one copy; the table survives a new session.
+    The rows go to a new folder first. Until they are complete, and if writing them
+    fails, the table keeps its earlier rows.
     """
-    location = table_location(spark, name, root)
-    drop_report(spark, name)
-    df.write.mode("overwrite").parquet(location)
-    register_table(spark, name, location, df.schema)
-    return spark.table(name)
+    folder = f"{table_location(spark, name, root)}/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return publish_table(spark, name, folder, df.schema)
 
 
 def create_typed_table(spark: SparkSession, name: str, schema: T.StructType,

@@ -9,11 +9,12 @@ import os
 import pytest
 
 from basketlens.operators import campaigns as C
+from basketlens.operators import effects as E
 from basketlens.operators import funnel as FN
 from basketlens.operators import graph as G
 from basketlens.operators import retail as R
 from basketlens.operators import traffic as T
-from basketlens.plans import reports, restaurant, web
+from basketlens.plans import refresh, reports, restaurant, web
 from oracle import compare, diff_summary
 
 CASES = {
@@ -71,6 +72,8 @@ CASES = {
     "campaign_performance": (web.campaign_performance, C.CAMPAIGN_PERFORMANCE_SQL),
     "campaign_product_funnel": (web.campaign_product_funnel, C.CAMPAIGN_PRODUCT_FUNNEL_SQL),
     "campaign_uplift": (web.campaign_uplift, C.CAMPAIGN_UPLIFT_SQL),
+    "campaign_uplift_same_weeks": (web.campaign_uplift_same_weeks, E.CAMPAIGN_UPLIFT_SAME_WEEKS_SQL),
+    "loyalty_programme_effect": (restaurant.loyalty_programme_effect, E.LOYALTY_PROGRAMME_EFFECT_SQL),
     "cookie_identity_components": (web.cookie_identity_components, G.COOKIE_IDENTITY_COMPONENTS_SQL),
 }
 
@@ -137,13 +140,13 @@ def test_refresh_resumes_after_a_stop(spark, data_root, scratch):
     for db in ("web_shop",):
         spark.sql(f"DROP DATABASE IF EXISTS {db} CASCADE")
     root = os.path.join(scratch, "store-refresh")
-    reports.refresh_web_reports(spark, data_dir, root=root, stop_after=2)
+    refresh.refresh_web_reports(spark, data_dir, root=root, stop_after=2)
     progress = spark.table("web_shop.refresh_progress").collect()
     assert sorted(r.step for r in progress) == ["load_click_lookups", "product_performance_report"]
     spark.sql("DROP DATABASE web_shop CASCADE")  # a new session starts with an empty catalog
-    resumed = {tuple(r) for r in reports.refresh_web_reports(spark, data_dir, root=root).collect()}
+    resumed = {tuple(r) for r in refresh.refresh_web_reports(spark, data_dir, root=root).collect()}
     assert len(resumed) == 3
-    clean = reports.refresh_web_reports(spark, data_dir, root=os.path.join(scratch, "store-refresh-clean"))
+    clean = refresh.refresh_web_reports(spark, data_dir, root=os.path.join(scratch, "store-refresh-clean"))
     assert resumed == {tuple(r) for r in clean.collect()}
     steps = [r.step for r in spark.table("web_shop.refresh_progress").collect()]
     assert len(set(steps)) == 4
