@@ -19,7 +19,7 @@ from basketlens.functions.exprs import exact_percent, exact_round2, exact_share
 from basketlens.operators.funnel import product_pages
 from basketlens.operators.quality import late_arrival
 from basketlens.sources import schemas
-from basketlens.streaming.upsert import read_current, upsert_batch, write_changes
+from basketlens.streaming.upsert import has_data, read_current, upsert_batch, write_changes
 
 
 # --- Feeds ----------------------------------------------------------------------
@@ -54,6 +54,23 @@ def _run_upserts(changes: DataFrame, checkpoint: str, on_batch) -> None:
     _await(query)
 
 
+def _run_additions(news: DataFrame, checkpoint: str, path: str, keys: list[str], measures: dict[str, F.Column]) -> None:
+    """Add up each batch's ``measures`` per key and add them to the totals stored at
+    ``path``. A replayed batch starts from the totals before it, so nothing counts twice."""
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        added = batch.groupBy(*keys).agg(*[m.cast("long").alias(name) for name, m in measures.items()])
+        if has_data(batch.sparkSession, path):
+            before = read_current(batch.sparkSession, path, keys, before=batch_id)
+            totals = added.unionByName(before.join(added.select(*keys), keys, "left_semi"))
+            added = totals.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])
+        upsert_batch(added, batch_id, path, keys)
+
+    query = (news.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+             .foreachBatch(on_batch).trigger(availableNow=True).start())
+    _await(query)
+
+
 def _path(root: str, name: str) -> str:
     return os.path.join(root, name)
 
@@ -169,142 +186,55 @@ def run_visit_counters(spark: SparkSession, source_dir: str, pages: DataFrame, o
     return read_current(spark, path, ["visit_id"])
 
 
-_CHECKOUT_STATE = "checkout boolean, buy boolean"
-_CHECKOUT_DELTA = "total_initiated_checkouts bigint, purchases bigint"
-
-
-def _visit_checkout_deltas(view: int, checkout_page: int, purchase: int):
-    """State function: a visit's checkout and purchase flags; emits the change
-    of its (checked out, checked out and bought) counts. A visit seen for the
-    first time emits even a zero change, so totals exist once any visit has.
-
-    Self-contained (plain ints and pandas only) for Python workers.
-    """
-    import pandas as pd
-
-    def update(key, batches, state):
-        seen = state.exists
-        checkout, buy = state.get if seen else (False, False)
-        before = (int(checkout), int(checkout and buy))
-        for pdf in batches:
-            checkout = checkout or bool(((pdf["event_type"] == view) & (pdf["page_id"] == checkout_page)).any())
-            buy = buy or bool((pdf["event_type"] == purchase).any())
-        state.update((bool(checkout), bool(buy)))
-        after = (int(checkout), int(checkout and buy))
-        if seen and after == before:
-            return
-        yield pd.DataFrame({"total_initiated_checkouts": [after[0] - before[0]],
-                            "purchases": [after[1] - before[1]]})
-
-    return update
-
-
 def run_checkout_abandonment(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                              max_files_per_trigger: int | None = None,
                              codes: EventCodes = DEFAULT_CODES) -> DataFrame:
     """Checkout visits, those that also purchased, and the abandoned share.
 
-    Each visit's flags live in the state store (NULL visit id is one visit);
-    a visit whose flags change emits the change of its counts, so a late
-    purchase moves it from abandoned to purchased. Each batch adds the
-    changes to the running totals stored under its batch id; a replayed
-    batch starts again from the previous batch's totals.
+    A visit counts once when its first checkout view arrives, and once more when it has
+    both a checkout view and a purchase, whichever came first. The state store keeps
+    which visits did so. A NULL visit id is one visit.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    rows = event_stream(spark, source_dir, max_files_per_trigger).select("visit_id", "event_type", "page_id")
-    deltas = rows.groupBy("visit_id").applyInPandasWithState(
-        _visit_checkout_deltas(codes.view, codes.checkout_page, codes.purchase),
-        _CHECKOUT_DELTA, _CHECKOUT_STATE, "append", GroupStateTimeout.NoTimeout)
+    visit = F.coalesce(F.concat(F.lit("visit "), "visit_id"), F.lit("none"))
+    rows = lambda: event_stream(spark, source_dir, max_files_per_trigger).select(visit.alias("visit"), "event_type", "page_id")
+    checkout = (F.col("event_type") == codes.view) & (F.col("page_id") == codes.checkout_page)
+    visits = lambda condition: rows().where(condition).select("visit").dropDuplicates()
+    bought = visits(checkout).join(visits(F.col("event_type") == codes.purchase).toDF("buyer"), F.col("visit") == F.col("buyer"))
+    added = lambda df, checkouts, purchases: df.select(
+        F.lit(codes.checkout_page).alias("page_id"), F.lit(checkouts).alias("checkouts"), F.lit(purchases).alias("bought"))
+    # Rows of any kind add nothing, but see to it that the totals exist.
+    news = added(rows(), 0, 0).unionByName(added(visits(checkout), 1, 0)).unionByName(added(bought, 0, 1))
     path = _path(out_dir, "checkout_totals")
-    measures = ["total_initiated_checkouts", "purchases"]
-
-    def on_batch(changes: DataFrame, batch_id: int) -> None:
-        previous = _latest_batch(spark, path, before=batch_id)
-        parts = changes.select(*measures)
-        if previous is not None:
-            parts = parts.unionByName(previous.select(*measures))
-        totals = parts.agg(*[F.sum(m).cast("long").alias(m) for m in measures])
-        write_changes(totals.coalesce(1), batch_id, path)
-
-    query = (deltas.writeStream.outputMode("append")
-             .option("checkpointLocation", checkpoint_dir)
-             .foreachBatch(on_batch).trigger(availableNow=True).start())
-    _await(query)
-    totals = _latest_batch(spark, path)
-    if totals is None:
-        totals = spark.createDataFrame([(None, None)], _CHECKOUT_DELTA)
+    _run_additions(news, checkpoint_dir, path, ["page_id"], {"total_initiated_checkouts": F.sum("checkouts"), "purchases": F.sum("bought")})
+    if has_data(spark, path):
+        totals = read_current(spark, path, ["page_id"])
+    else:
+        totals = spark.createDataFrame([(None, None)], "total_initiated_checkouts bigint, purchases bigint")
     rate = exact_round2(F.lit(100) - exact_share(F.col("purchases"), F.col("total_initiated_checkouts")))
     return totals.select("total_initiated_checkouts", "purchases", rate.alias("cart_abandonment_rate"))
 
 
-_HOUR_VISIT_DELTA = "window_start timestamp_ntz, visits bigint, purchase_visits bigint"
-
-
-def _hour_visit_deltas(purchase: int):
-    """State function keyed by (hour, visit): whether the visit bought in that
-    hour. A new pair adds a visit to its hour; a flip adds a purchasing visit.
-
-    Self-contained (plain ints and pandas only) for Python workers.
-    """
-    import pandas as pd
-
-    def update(key, batches, state):
-        seen = state.exists
-        buy = state.get[0] if seen else False
-        before = bool(buy)
-        for pdf in batches:
-            buy = buy or bool((pdf["event_type"] == purchase).any())
-        state.update((bool(buy),))
-        if seen and bool(buy) == before:
-            return
-        yield pd.DataFrame({"window_start": [key[0]], "visits": [0 if seen else 1],
-                            "purchase_visits": [int(buy) - int(before)]})
-
-    return update
-
-
 def run_hourly_purchase_rate(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                              max_files_per_trigger: int | None = None,
                              codes: EventCodes = DEFAULT_CODES) -> DataFrame:
     """Visits and purchasing visits per hour of event time, late rows included.
 
-    Each (hour, visit) pair's purchase flag lives in the state store; pairs
-    that appear or start buying emit count changes, and each batch adds them
-    to the hours it touched, stored as upserts keyed by hour. A replayed
-    batch starts from the hours as they were before it.
+    A visit counts once for an hour when its first row of that hour arrives, and once
+    more with its first purchase in it. The state store keeps which visits did so.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-    from basketlens.streaming.upsert import has_data
-
-    rows = (event_stream(spark, source_dir, max_files_per_trigger)
-            .where(F.col("visit_id").isNotNull() & F.col("event_time").isNotNull())
-            .select(F.window("event_time", "1 hour").start.alias("window_start"), "visit_id", "event_type"))
-    deltas = rows.groupBy("window_start", "visit_id").applyInPandasWithState(
-        _hour_visit_deltas(codes.purchase), _HOUR_VISIT_DELTA, "buy boolean", "append",
-        GroupStateTimeout.NoTimeout)
+    rows = lambda: (event_stream(spark, source_dir, max_files_per_trigger)
+                    .where(F.col("visit_id").isNotNull() & F.col("event_time").isNotNull())
+                    .withColumn("window_start", F.date_trunc("hour", "event_time").cast("timestamp_ntz")))
+    pairs = lambda df: df.select("window_start", "visit_id").dropDuplicates()
+    news = (pairs(rows()).select("window_start", F.lit(1).alias("seen"), F.lit(0).alias("bought"))
+            .unionByName(pairs(rows().where(F.col("event_type") == codes.purchase)).select(
+                "window_start", F.lit(0).alias("seen"), F.lit(1).alias("bought"))))
     path = _path(out_dir, "hourly_purchase_rate")
-    measures = ["visits", "purchase_visits"]
-
-    def on_batch(changes: DataFrame, batch_id: int) -> None:
-        delta = changes.groupBy("window_start").agg(*[F.sum(m).alias(f"_d_{m}") for m in measures])
-        if has_data(spark, path):
-            before = read_current(spark, path, ["window_start"], before=batch_id)
-            delta = delta.join(before, "window_start", "left")
-        else:
-            delta = delta.select("*", *[F.lit(None).cast("long").alias(m) for m in measures])
-        hours = delta.select("window_start", *[
-            (F.coalesce(F.col(m), F.lit(0)) + F.col(f"_d_{m}")).cast("long").alias(m) for m in measures])
-        upsert_batch(hours, batch_id, path, ["window_start"])
-
-    query = (deltas.writeStream.outputMode("append")
-             .option("checkpointLocation", checkpoint_dir)
-             .foreachBatch(on_batch).trigger(availableNow=True).start())
-    _await(query)
-    if not has_data(spark, path):
-        return spark.createDataFrame([], _HOUR_VISIT_DELTA).withColumn(
-            "purchase_rate_percent", F.lit(None).cast("double"))
-    hours = read_current(spark, path, ["window_start"])
+    _run_additions(news, checkpoint_dir, path, ["window_start"], {"visits": F.sum("seen"), "purchase_visits": F.sum("bought")})
+    if has_data(spark, path):
+        hours = read_current(spark, path, ["window_start"])
+    else:
+        hours = spark.createDataFrame([], "window_start timestamp_ntz, visits bigint, purchase_visits bigint")
     return hours.withColumn("purchase_rate_percent", exact_percent(F.col("purchase_visits"), F.col("visits")))
 
 
@@ -477,6 +407,37 @@ def run_hourly_traffic_watermarked(spark: SparkSession, source_dir: str, out_dir
     return spark.read.parquet(path)
 
 
+# --- Ads ---------------------------------------------------------------------------------
+
+def run_ad_click_through(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                         max_files_per_trigger: int | None = None, codes: EventCodes = DEFAULT_CODES) -> DataFrame:
+    """Per page: ad impressions, those clicked later in their visit, and the rate.
+
+    Impressions and clicks are two streams, each without repeated rows, joined on visit
+    and page. The join keeps both sides in the state store, so it finds a pair when the
+    second of the two arrives, whichever that is. Each new impression and each first
+    click of an impression then adds one to the page's stored counts. State grows with
+    the ads shown, since any of them can still be clicked by a late row.
+    """
+    place = ["visit_id", "page_id", "sequence_number"]
+
+    def ads(event_type: int) -> DataFrame:
+        rows = event_stream(spark, source_dir, max_files_per_trigger).where(F.col("event_type") == event_type)
+        return rows.where(F.col("visit_id").isNotNull() & F.col("page_id").isNotNull()).select(*place).dropDuplicates()
+
+    shown = ads(codes.impression)
+    clicks = ads(codes.click).toDF("_visit", "_page", "_place")
+    clicked = (ads(codes.impression)
+               .join(clicks, (F.col("visit_id") == F.col("_visit")) & (F.col("page_id") == F.col("_page")) & (F.col("_place") > F.col("sequence_number")))
+               .select(*place).dropDuplicates())
+    news = shown.select("page_id", F.lit(1).alias("shown"), F.lit(0).alias("clicked")).unionByName(
+        clicked.select("page_id", F.lit(0).alias("shown"), F.lit(1).alias("clicked")))
+    path = _path(out_dir, "ad_click_through")
+    _run_additions(news, checkpoint_dir, path, ["page_id"], {"impressions": F.sum("shown"), "clicked_impressions": F.sum("clicked")})
+    pages = read_current(spark, path, ["page_id"])
+    return pages.withColumn("click_through_percent", exact_percent(F.col("clicked_impressions"), F.col("impressions")))
+
+
 # --- Restaurant sales ------------------------------------------------------------------
 
 def run_sales_points(spark: SparkSession, source_dir: str, menu: DataFrame, out_dir: str,

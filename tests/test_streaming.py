@@ -232,3 +232,14 @@ def test_hourly_purchase_rate_follows_late_purchases(spark, feed):
     got = {r.window_start: (r.visits, r.purchase_visits) for r in result.collect()}
     assert got == {h: (len(v), sum(v.values())) for h, v in hours.items()}
     assert got[ts(10, 9)] == (1, 1)       # visit "a" bought in a late row
+
+
+def test_ad_clicks_match_impressions_in_either_order(spark, feed):
+    ad = lambda visit, page, kind, n: (visit, "k1", page, kind, n, ts(10, 9), ts(10, 9))
+    first = [ad("a", 2, 4, 3), ad("a", 2, 4, 3), ad("a", 2, 4, 5), ad("b", 2, 5, 9), ad("c", 3, 4, 1), ad("d", 99, 4, 1), ad(None, 2, 4, 1)]
+    later = [ad("a", 2, 5, 4), ad("a", 2, 5, 4), ad("b", 2, 4, 8), ad("b", 2, 4, 9), ad("c", 2, 5, 2), ad("a", 2, 4, 3), ad("e", None, 4, 1)]
+    last = [ad("a", 2, 5, 8)]
+    run = lambda f: jobs.run_ad_click_through(spark, f["landing"], f["out"], f["checkpoint"])
+    rows = lambda *waves: rows_of(two_waves(spark, feed, waves, schemas.WEB_EVENTS, run))
+    assert rows(first) == [(2, 2, 0, 0.0), (3, 1, 0, 0.0), (99, 1, 0, 0.0)]
+    assert rows(later, last) == [(2, 4, 3, 75.0), (3, 1, 0, 0.0), (99, 1, 0, 0.0)]
