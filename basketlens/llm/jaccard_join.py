@@ -18,16 +18,17 @@ texts without comparing all pairs:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from basketlens.llm.windows import shingle_set
 from basketlens.llm.worktables import connected, saved
-from basketlens.sources.tables import bounded_broadcast
 
 #: Most shingles that two extended prefixes may have to share.
 MAX_MATCHES = 3
@@ -36,9 +37,9 @@ MAX_MATCHES = 3
 COMMON_SHINGLES = 1 << 17
 #: Shingles among which a task looks for repeated ones.
 _TALLY = 1 << 21
-#: Class ids that are sent to all tasks instead of shuffling the texts to them.
-_SMALL_IDS = 1 << 20
-#: log2 of the bits in the table of shared shingles that all tasks get (16 MB).
+#: Bits in the sketch of a shingle set.
+_SKETCH_BITS = 4096
+#: log2 of the bits in the tables of shingles or ids that all tasks get (16 MB).
 _TABLE_BITS = 27
 
 
@@ -110,20 +111,18 @@ def _indexed(k: int, percent: int, common: np.ndarray, cost: np.ndarray):
                 prefixes.append(prefix)
             ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
             tokens = np.concatenate([*prefixes, np.empty(0, np.uint64)]).view(np.int64)
-            yield pa.record_batch([batch.column("id"), pa.array(classes, pa.int64()), pa.array(sizes, pa.int64()),
+            yield pa.record_batch([batch.column("id"), batch.column("key"), pa.array(classes, pa.int64()), pa.array(sizes, pa.int64()),
                                    pa.array(needs, pa.int32()), pa.ListArray.from_arrays(ends, tokens)],
-                                  ["id", "class", "size", "matches", "prefix"])
+                                  ["id", "key", "class", "size", "matches", "prefix"])
 
     return run
 
 
-def _shared_table(entries: DataFrame) -> np.ndarray:
-    """Bits at the hashes of all shingles that several rows of the index hold.
-    Its size is fixed. The more shingles are shared, the more others it lets
-    through; those find no partner later."""
-    bit = F.col("token").bitwiseAND((1 << _TABLE_BITS) - 1) + 1  # Spark's first bitmap starts at 1
-    several = entries.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(bit.alias("bit"))
-    parts = (several.groupBy(F.bitmap_bucket_number("bit").alias("part"))
+def _bit_table(values: DataFrame) -> np.ndarray:
+    """Bits at the hashes in ``values`` (one column, long). The table's size is fixed.
+    The more bits are set, the more other values it lets through."""
+    bit = F.col(values.columns[0]).bitwiseAND((1 << _TABLE_BITS) - 1) + 1  # Spark's first bitmap starts at 1
+    parts = (values.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")))
     table = np.zeros((1 << _TABLE_BITS) // 8, np.uint8)
     for row in parts.collect():
@@ -132,6 +131,11 @@ def _shared_table(entries: DataFrame) -> np.ndarray:
     return table
 
 
+def _is_set(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    bits = values & ((1 << _TABLE_BITS) - 1)
+    return table[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 == 1
+
+
 def _maybe_shared(spark: SparkSession, table: np.ndarray):
     """A function from a prefix to the positions and shingles that the table holds."""
     shared = spark.sparkContext.broadcast(table)
@@ -139,8 +143,7 @@ def _maybe_shared(spark: SparkSession, table: np.ndarray):
     def find_in(prefixes: pa.Array) -> pa.Array:
         tokens = prefixes.flatten().to_numpy()
         ends = np.concatenate(([0], np.cumsum(pc.list_value_length(prefixes).to_numpy()))).astype(np.int64)
-        bits = tokens & ((1 << _TABLE_BITS) - 1)
-        kept = np.flatnonzero(shared.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1)
+        kept = np.flatnonzero(_is_set(shared.value, tokens))
         row = np.searchsorted(ends, kept, side="right") - 1
         found = pa.StructArray.from_arrays([pa.array(kept - ends[row], pa.int32()), pa.array(tokens[kept])], ["pos", "token"])
         return pa.ListArray.from_arrays(np.searchsorted(kept, ends).astype(np.int32), found)
@@ -151,51 +154,76 @@ def _maybe_shared(spark: SparkSession, table: np.ndarray):
     return F.arrow_udf(find, "array<struct<pos: int, token: bigint>>")
 
 
-def _full_sets(k: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                sets = [shingle_set(text.as_py(), k) for text in part.column("text")]
-                ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-                yield pa.record_batch([pa.array([_class_id(x) for x in sets], pa.int64()),
-                                       pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64))],
-                                      ["class", "shingles"])
+def _texts_of(pairs: DataFrame, index: DataFrame, texts: DataFrame) -> DataFrame:
+    """(class, text): one text of each class that occurs in pairs (a, b). Few other texts
+    pass the table of their hashes, so few are moved for nothing."""
+    paired = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
+    wanted = saved(index.where("id is not null").join(paired, "class", "left_semi").groupBy("class").agg(F.min(F.struct("id", "key")).alias("of")).select("class", "of.*"), "paired-texts")
+    table = texts.sparkSession.sparkContext.broadcast(_bit_table(wanted.select("key")))
+    maybe = F.arrow_udf(lambda keys: pa.array(_is_set(table.value, keys.to_numpy())), "boolean")
+    return texts.where(maybe("key")).join(wanted, ["id", "key"]).select("class", "text")
 
-    return run
 
+@lru_cache(64)
+def _recent_set(text: bytes, k: int) -> np.ndarray:
+    return shingle_set(text, k)
 
-def _of_pairs(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows of the classes that occur in pairs (a, b)."""
-    paired = saved(pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct(), "paired")
-    return rows.join(bounded_broadcast(paired, _SMALL_IDS), "class", "left_semi")
 
+def _similar(k: int, percent: int):
+    """Whether two texts' whole shingle sets are similar enough."""
 
-def _possible(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose prefixes leave a link possible. Of two prefixes one ends first;
-    common shingles are in both, or behind that end."""
-    pairs = saved(pairs.select("a", "b"), "candidates")
-    rows = saved(_of_pairs(pairs, index.where(F.size("prefix") > 0)).groupBy("class").agg(
-        F.first("size").alias("size"), F.first("prefix").alias("prefix")), "candidate-prefixes")
-    side = lambda x: rows.select(F.col("class").alias(x), F.struct("size", "prefix").alias(f"p{x}"))
-    rest = lambda x: F.col(f"p{x}.size") - F.size(f"p{x}.prefix")
-    most = F.size(F.array_intersect("pa.prefix", "pb.prefix")) + F.greatest(rest("a"), rest("b"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(most * (100 + percent) >= percent * (F.col("pa.size") + F.col("pb.size"))).select("a", "b"))
+    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
+        out = []
+        for a, b in zip(left, right):
+            a, b = _recent_set(a.as_py(), k), _recent_set(b.as_py(), k)
+            common = len(np.intersect1d(a, b, assume_unique=True))
+            out.append(common * (100 + percent) >= percent * (len(a) + len(b)))
+        return pa.array(out, pa.bool_())
+
+    return F.arrow_udf(compare, "boolean")
+
+
+def _sketch(k: int):
+    """A text's set size, and a bit for each of ``_SKETCH_BITS`` remainders that its shingles leave."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        sizes, sketches = [], []
+        for text in texts:
+            shingles, bits = shingle_set(text.as_py(), k), np.zeros(_SKETCH_BITS, bool)
+            bits[shingles % np.uint64(_SKETCH_BITS)] = True
+            sizes.append(len(shingles))
+            sketches.append(np.packbits(bits).tobytes())
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())], ["size", "bits"])
+
+    return F.arrow_udf(run, "struct<size: bigint, bits: binary>")
+
+
+def _can_link(percent: int):
+    """Whether two sketches leave a link possible: a bit that only one of them has
+    stands for at least one shingle that the other text lacks."""
+
+    def run(left: pa.Array, right: pa.Array) -> pa.Array:
+        sizes = [x.field("size").to_numpy() for x in (left, right)]
+        a, b = (np.frombuffer(b"".join(x.field("bits").to_pylist()), np.uint64).reshape(len(x), -1) for x in (left, right))
+        common = np.minimum(sizes[0] - np.bitwise_count(a & ~b).sum(axis=1), sizes[1] - np.bitwise_count(b & ~a).sum(axis=1))
+        return pa.array(common * (100 + percent) >= percent * (sizes[0] + sizes[1]))
+
+    return F.arrow_udf(run, "boolean")
+
+
+def _of_both(pairs: DataFrame, classes: DataFrame, value: str) -> DataFrame:
+    """``pairs`` (a, b) with the ``value`` of both classes."""
+    return pairs.join(classes.toDF("a", f"{value}_a"), "a").join(classes.toDF("b", f"{value}_b"), "b")
 
 
 def _verified(pairs: DataFrame, index: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes whose whole shingle sets are similar enough.
-    Only one text of each class still in question is read for it."""
-    pairs = saved(_possible(pairs, index, percent), "pairs")
-    wanted = saved(_of_pairs(pairs, index).groupBy("class").agg(F.min("id").alias("id")).select("id"), "paired-ids")
-    sets = saved(texts.join(bounded_broadcast(wanted, _SMALL_IDS), "id", "left_semi").select("text")
-                 .mapInArrow(_full_sets(k), "class long, shingles array<long>"), "shingles")
-    left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("sb"))
-    common = F.size(F.array_intersect("sa", "sb"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(common * (100 + percent) >= percent * (F.size("sa") + F.size("sb")))
-            .select("a", "b"))
+    """The pairs (a, b) of classes that link. Small sketches rule out most others
+    before whole texts are moved. Texts are moved instead of their shingles, which take more bytes."""
+    pairs = saved(pairs.select("a", "b"), "candidates")
+    sketches = saved(_texts_of(pairs, index, texts).select("class", _sketch(k)("text").alias("sketch")), "sketches")
+    pairs = saved(_of_both(pairs, sketches, "sketch").where(_can_link(percent)("sketch_a", "sketch_b")).select("a", "b"), "pairs")
+    whole = _texts_of(pairs, index, texts).dropDuplicates(["class"])
+    return saved(_of_both(pairs, whole, "text").where(_similar(k, percent)("text_a", "text_b")).select("a", "b"), "links")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -210,7 +238,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     64-bit hashes of their shingles. Other columns are ignored.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"),
+                        F.xxhash64(text_col).alias("key"))
     frequent = (texts.select("text").mapInArrow(_repeated(k), "token long, n long")
               .groupBy("token").agg(F.sum("n").alias("n"))
               .orderBy(F.desc("n"), "token").limit(COMMON_SHINGLES).toArrow())
@@ -219,30 +248,31 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     common, cost = common[order], cost[order]
 
     index = saved(texts.mapInArrow(_indexed(k, percent, common, cost),
-                                   "id long, class long, size long, matches int, prefix array<long>"), "prefixes")
+                                   "id long, key long, class long, size long, matches int, prefix array<long>"), "prefixes")
     # From a position in the prefix on, only so many shingles can be common. A link
     # needs common * (100 + p) >= p * (size + other size), which bounds the other size.
     most = F.col("size") - F.col("pos") + F.col("matches") - 1
     # Counting rows instead of classes also keeps shingles that only copies share, but shuffles fewer bytes.
     listed = index.where("id is not null")
-    maybe_shared = _maybe_shared(spark, _shared_table(listed.select(F.explode("prefix").alias("token"))))
+    held = listed.select(F.explode("prefix").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    maybe_shared = _maybe_shared(spark, _bit_table(held.where("n > 1").select("token")))
     entries = (listed.select("class", "size", "matches", maybe_shared("prefix").alias("found"))
                .select("class", "size", "matches", F.inline("found"))
                .select("token", "class", "size", "matches", "pos",
                        (F.floor(most * (100 + percent) / percent + 1e-6) - F.col("size")).alias("widest")))
-    postings = saved(entries.distinct(), "postings")
+    # The head is the class with the fewest rarer shingles: in a group of edited copies, the original.
+    head = F.min(F.struct("pos", "class", "size", "widest")).over(Window.partitionBy("token"))
+    several = F.count(F.lit(1)).over(Window.partitionBy("token")) > 1
+    postings = saved(entries.repartition("token").distinct().withColumns({"head": head, "several": several}).where("several").drop("several"), "postings")
 
     first = index.where("id is not null and class is not null").groupBy("class").agg(F.min("id").alias("id"))
 
     def fits(x: str, y: str):
         return (F.col(f"{x}.size") <= F.col(f"{y}.widest")) & (F.col(f"{y}.size") <= F.col(f"{x}.widest"))
 
-    # The head is the class with the fewest rarer shingles: in a group of edited copies, the original.
-    heads = postings.groupBy("token").agg(F.min(F.struct("pos", "class", "size", "widest")).alias("y")).select("token", "y.*")
-    to_heads = (postings.alias("x").join(heads.alias("y"), F.col("x.token") == F.col("y.token"))
-                .where((F.col("x.class") != F.col("y.class")) & fits("x", "y"))
-                .select(F.col("y.class").alias("a"), F.col("x.class").alias("b")).distinct())
-    links = saved(_verified(to_heads, index, texts, k, percent), "links")
+    to_heads = (postings.where((F.col("class") != F.col("head.class")) & (F.col("size") <= F.col("head.widest")) & (F.col("head.size") <= F.col("widest")))
+                .select(F.col("head.class").alias("a"), F.col("class").alias("b")).distinct())
+    links = _verified(to_heads, index, texts, k, percent)
     grouped = connected(links)
     placed = (postings.join(grouped, postings["class"] == grouped.node, "left")
               .select("token", "class", "size", "matches", "widest", F.coalesce("label", "class").alias("label")))
