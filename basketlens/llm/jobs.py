@@ -59,7 +59,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
-#: Share of tokens by text form and language; sources of one language weigh alike.
+#: Share of tokens by text form and language; sources of one language weigh alike. Other
+#: languages, and texts without one, share a twentieth of each form.
 MIX_WEIGHTS = {"short": 0.7, "long": 0.3} | {
     f"{form}/{lang}": w for form in ("short", "long") for lang, w in {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}.items()}
 LONG_FORM_BYTES = 8_000

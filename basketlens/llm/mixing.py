@@ -36,19 +36,28 @@ def _shared_out(nodes: DataFrame, parent: list[str]) -> DataFrame:
 
 
 def leaf_budgets(leaves: DataFrame, n_levels: int, total_tokens: float | None, max_epochs: float,
-                 weights: Mapping[str, float], temperature: float) -> DataFrame:
+                 weights: Mapping[str, float], temperature: float, unlisted: float = 0.05) -> DataFrame:
     """Budget per leaf from (level0.., tokens). A node's weight is ``weights``
     at its path (names joined by ``/``), or else its tokens to the power
-    ``temperature``: 0 weighs siblings alike, 1 by size. Without ``total_tokens``
-    the budget is the least at which no leaf has to leave texts out."""
+    ``temperature``: 0 weighs siblings alike, 1 by size. Where ``weights`` lists some
+    siblings but not all, the others share ``unlisted`` of their parent's budget, however
+    many they are. Without ``total_tokens`` the budget is the least at which no leaf has to leave texts out."""
     levels = [f"level{i}" for i in range(n_levels)]
     given = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]) if weights else None
     table = leaves.withColumn("share", F.lit(1.0))
     for i in range(n_levels):
         path = levels[:i + 1]
         usual = F.pow(F.sum("tokens").over(Window.partitionBy(*path)), F.lit(float(temperature)))
-        name = F.concat_ws("/", *path)
-        table = table.withColumn(f"weight{i}", F.coalesce(F.try_element_at(given, name), usual) if weights else usual)
+        if not weights:
+            table = table.withColumn(f"weight{i}", usual)
+            continue
+        table = table.withColumns({"usual": usual, "given": F.try_element_at(given, F.concat_ws("/", *path)),
+                                   "leaves": F.count(F.lit(1)).over(Window.partitionBy(*path))})
+        siblings = Window.partitionBy(*(levels[:i] or [F.lit(0)]))  # a node counts once, however many leaves it has
+        listed = F.sum(F.col("given") / F.col("leaves")).over(siblings)
+        others = F.sum(F.when(F.col("given").isNull(), F.col("usual") / F.col("leaves"))).over(siblings)
+        rest = F.try_divide("usual", others) * listed * (unlisted / (1 - unlisted))
+        table = table.withColumn(f"weight{i}", F.coalesce("given", rest, "usual")).drop("usual", "given", "leaves")
     table = saved(table, "mix-weights")  # each step reads it several times
     if total_tokens is None:
         for i in range(n_levels):
@@ -68,7 +77,7 @@ def leaf_budgets(leaves: DataFrame, n_levels: int, total_tokens: float | None, m
 
 
 def mix_to_weights(docs: DataFrame, levels: list[Column | str], weights: Mapping[str, float] | None = None,
-                   total_tokens: float | None = None, max_epochs: float = 4.0, temperature: float = 0.0, seed: int = 0,
+                   total_tokens: float | None = None, max_epochs: float = 4.0, temperature: float = 0.0, unlisted: float = 0.05, seed: int = 0,
                    id_col: str = "doc_id", tokens: Column | None = None, out_col: str = "copies") -> DataFrame:
     """``docs`` with a column ``out_col``: how often each row belongs in the mix.
 
@@ -90,7 +99,7 @@ def mix_to_weights(docs: DataFrame, levels: list[Column | str], weights: Mapping
         return F.shiftrightunsigned(F.xxhash64(F.lit(seed), epoch, F.col(key)), 1)
 
     leaves = rows.groupBy(*path).agg(F.sum("tokens").alias("tokens"))
-    budgets = leaf_budgets(leaves, len(levels), total_tokens, max_epochs, weights or {}, temperature)
+    budgets = leaf_budgets(leaves, len(levels), total_tokens, max_epochs, weights or {}, temperature, unlisted)
     plan = saved(budgets.withColumn("epochs", F.floor(F.col("budget") / F.col("tokens") + 1e-9))
                  .withColumn("rest", F.greatest(F.lit(0.0), F.col("budget") - F.col("epochs") * F.col("tokens")))
                  .select(*path, "epochs", "rest"), "mix-plan")

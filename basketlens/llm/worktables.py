@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.session import checkpoint_root, ensure_checkpoint_dir
+from basketlens.streaming.upsert import has_data
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -22,6 +24,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def finished_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``. It is built and written unless an earlier call finished that."""
+    if not has_data(spark, f"{path}-finished"):
+        build().write.mode("overwrite").parquet(path)  # a stopped call may have left a part of it
+        spark.range(1).write.parquet(f"{path}-finished")
+    return spark.read.parquet(path)
+
+
 def connected(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(node, label): every node of the links (a, b) with the smallest node
     that it reaches. Labels spread over links and then jump to their label's

@@ -225,6 +225,16 @@ def test_mix_meets_weights_and_moves_shortages_to_siblings(spark):
     assert mixing.mix_to_weights(docs.limit(0), ["domain"], total_tokens=10).count() == 0
 
 
+def test_unlisted_nodes_share_a_remainder(spark):
+    langs = {"en": 6000, "de": 1000, "it": 2000, "pt": 500, None: 500}
+    rows = [(i, lang, "four") for i, lang in enumerate(x for x, n in langs.items() for _ in range(n))]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    mixed = mixing.mix_to_weights(docs, ["lang"], {"en": 0.6, "de": 0.3}, total_tokens=2000, unlisted=0.1)
+    got = {r.lang: r.n for r in mixed.groupBy("lang").agg(F.sum("copies").alias("n")).collect()}
+    assert got.pop("en") == 1200 and got.pop("de") == 600
+    assert all(abs(n - 200 / 3) <= 1 for n in got.values()) and len(got) == 3
+
+
 def test_boilerplate_goes_but_for_one_place(spark):
     texts = [f"own line {i}\nShared by all \n\n{'three sites' if i % 7 < 3 else 'x' + str(i)}" for i in range(70)] + [None, ""]
     got = line_dedup.remove_boilerplate(table(spark, texts), min_sites=5).collect()
