@@ -2,12 +2,15 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame that is
 written and read again as the next stage's documents, so a stopped run can go on
-from the last finished stage. All stages but the last keep the columns of
+after the last finished stage (see ``run``). All stages but the last keep the columns of
 ``documents``.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,8 @@ from basketlens.llm.jobs import SHARD_BYTES, text_form
 from basketlens.llm.language_id import UNKNOWN, language_of, sample_languages
 from basketlens.llm.mixing import mix_to_weights, repeated
 from basketlens.llm.sharding import assign_shards
-from basketlens.llm.worktables import saved
+from basketlens.llm.worktables import finished_once, saved
+from basketlens.session import checkpoint_root
 from basketlens.sources.tables import read_table
 
 #: How much a mix follows the sources' sizes: 1 keeps their shares, 0 evens them out.
@@ -83,9 +87,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder."""
+def run(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder.
+
+    A call with the ``run_id`` of one that stopped goes on after the last stage which that
+    finished; each run over new documents needs an id of its own. Without an id every call is a new run.
+    """
+    folder = f"{checkpoint_root(spark).rstrip('/')}/pipelines/{run_id or uuid.uuid4().hex}"
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        docs = finished_once(spark, f"{folder}/{name.replace(' ', '-')}", partial(stage, spark, docs, data_dir))
     return docs
