@@ -155,13 +155,17 @@ def _maybe_shared(spark: SparkSession, table: np.ndarray):
 
 
 def _texts_of(pairs: DataFrame, index: DataFrame, texts: DataFrame) -> DataFrame:
-    """(class, text): one text of each class that occurs in pairs (a, b). Few other texts
-    pass the table of their hashes, so few are moved for nothing."""
+    """One text of each class that occurs in pairs (a, b), and a few others. A table of
+    hashes picks them where they are read, so no text is moved for it at any size."""
     paired = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    wanted = saved(index.where("id is not null").join(paired, "class", "left_semi").groupBy("class").agg(F.min(F.struct("id", "key")).alias("of")).select("class", "of.*"), "paired-texts")
-    table = texts.sparkSession.sparkContext.broadcast(_bit_table(wanted.select("key")))
-    maybe = F.arrow_udf(lambda keys: pa.array(_is_set(table.value, keys.to_numpy())), "boolean")
-    return texts.where(maybe("key")).join(wanted, ["id", "key"]).select("class", "text")
+    wanted = index.where("id is not null").join(paired, "class", "left_semi").groupBy("class").agg(F.min(F.struct("id", "key")).alias("of"))
+    table = texts.sparkSession.sparkContext.broadcast(_bit_table(wanted.select(F.xxhash64("of.id", "of.key").alias("picked"))))
+    picked = F.arrow_udf(lambda keys: pa.array(_is_set(table.value, keys.to_numpy())), "boolean")
+    return texts.where(picked(F.xxhash64("id", "key"))).select("text")
+
+
+def _class_of(k: int):
+    return F.arrow_udf(lambda texts: pa.array([_class_id(shingle_set(text.as_py(), k)) for text in texts], pa.int64()), "bigint")
 
 
 @lru_cache(64)
@@ -184,18 +188,20 @@ def _similar(k: int, percent: int):
 
 
 def _sketch(k: int):
-    """A text's set size, and a bit for each of ``_SKETCH_BITS`` remainders that its shingles leave."""
+    """A text's class, its set size, and a bit for each of ``_SKETCH_BITS`` remainders that its shingles leave."""
 
     def run(texts: pa.Array) -> pa.Array:
-        sizes, sketches = [], []
+        classes, sizes, sketches = [], [], []
         for text in texts:
             shingles, bits = shingle_set(text.as_py(), k), np.zeros(_SKETCH_BITS, bool)
             bits[shingles % np.uint64(_SKETCH_BITS)] = True
+            classes.append(_class_id(shingles))
             sizes.append(len(shingles))
             sketches.append(np.packbits(bits).tobytes())
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())], ["size", "bits"])
+        return pa.StructArray.from_arrays([pa.array(classes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())],
+                                           ["class", "size", "bits"])
 
-    return F.arrow_udf(run, "struct<size: bigint, bits: binary>")
+    return F.arrow_udf(run, "struct<class: bigint, size: bigint, bits: binary>")
 
 
 def _can_link(percent: int):
@@ -213,16 +219,18 @@ def _can_link(percent: int):
 
 def _of_both(pairs: DataFrame, classes: DataFrame, value: str) -> DataFrame:
     """``pairs`` (a, b) with the ``value`` of both classes."""
-    return pairs.join(classes.toDF("a", f"{value}_a"), "a").join(classes.toDF("b", f"{value}_b"), "b")
+    side = lambda x: classes.toDF(x, f"{value}_{x}").hint("merge")
+    return pairs.join(side("a"), "a").join(side("b"), "b")
 
 
 def _verified(pairs: DataFrame, index: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes that link. Small sketches rule out most others
     before whole texts are moved. Texts are moved instead of their shingles, which take more bytes."""
     pairs = saved(pairs.select("a", "b"), "candidates")
-    sketches = saved(_texts_of(pairs, index, texts).select("class", _sketch(k)("text").alias("sketch")), "sketches")
+    sketches = _texts_of(pairs, index, texts).select(_sketch(k)("text").alias("sketch")).select("sketch.class", "sketch")
+    sketches = saved(sketches.dropDuplicates(["class"]), "sketches")
     pairs = saved(_of_both(pairs, sketches, "sketch").where(_can_link(percent)("sketch_a", "sketch_b")).select("a", "b"), "pairs")
-    whole = _texts_of(pairs, index, texts).dropDuplicates(["class"])
+    whole = _texts_of(pairs, index, texts).select(_class_of(k)("text").alias("class"), "text").dropDuplicates(["class"])
     return saved(_of_both(pairs, whole, "text").where(_similar(k, percent)("text_a", "text_b")).select("a", "b"), "links")
 
 
