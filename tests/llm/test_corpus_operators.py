@@ -256,3 +256,13 @@ def test_vector_search_recall_and_ties(spark):
     want = {q: [i for i in np.lexsort((np.arange(900), -exact[q].round(9))) if i != q][:20] for q in range(0, 900, 20)}
     assert set(got) == set(want) and all(len(x) == 20 for x in got.values())
     assert np.mean([len(set(got[q]) & set(want[q])) / 20 for q in want]) >= 0.95
+
+
+def test_finished_tables_are_not_built_again(spark, tmp_path):
+    from basketlens.llm.worktables import finished_once
+
+    broken = lambda: spark.range(3).select(F.raise_error(F.lit("stopped")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        finished_once(spark, f"{tmp_path}/stage", broken)
+    assert finished_once(spark, f"{tmp_path}/stage", lambda: spark.range(3)).count() == 3
+    assert finished_once(spark, f"{tmp_path}/stage", broken).count() == 3
