@@ -41,6 +41,9 @@ _TALLY = 1 << 21
 _SKETCH_BITS = 4096
 #: log2 of the bits in the tables of shingles or ids that all tasks get (16 MB).
 _TABLE_BITS = 27
+#: Low bits of a shingle by which repeated ones are counted. Fewer bytes are
+#: shuffled that way, and a chance match only lets a single shingle through.
+_COUNTED_BITS = 40
 
 
 def _class_id(shingles: np.ndarray) -> int:
@@ -154,14 +157,19 @@ def _maybe_shared(spark: SparkSession, table: np.ndarray):
     return F.arrow_udf(find, "array<struct<pos: int, token: bigint>>")
 
 
+def _one_per_class(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    """The ``rows`` (id, key, ...) of one copy of each class in ``copies`` (id, key, class), and a few others."""
+    of = copies.groupBy("class").agg(F.min(F.struct("id", "key")).alias("of"))
+    table = rows.sparkSession.sparkContext.broadcast(_bit_table(of.select(F.xxhash64("of.id", "of.key").alias("picked"))))
+    picked = F.arrow_udf(lambda keys: pa.array(_is_set(table.value, keys.to_numpy())), "boolean")
+    return rows.where(picked(F.xxhash64("id", "key")))
+
+
 def _texts_of(pairs: DataFrame, index: DataFrame, texts: DataFrame) -> DataFrame:
     """One text of each class that occurs in pairs (a, b), and a few others. A table of
     hashes picks them where they are read, so no text is moved for it at any size."""
     paired = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    wanted = index.where("id is not null").join(paired, "class", "left_semi").groupBy("class").agg(F.min(F.struct("id", "key")).alias("of"))
-    table = texts.sparkSession.sparkContext.broadcast(_bit_table(wanted.select(F.xxhash64("of.id", "of.key").alias("picked"))))
-    picked = F.arrow_udf(lambda keys: pa.array(_is_set(table.value, keys.to_numpy())), "boolean")
-    return texts.where(picked(F.xxhash64("id", "key"))).select("text")
+    return _one_per_class(texts, index.where("id is not null").join(paired, "class", "left_semi")).select("text")
 
 
 def _class_of(k: int):
@@ -260,9 +268,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # From a position in the prefix on, only so many shingles can be common. A link
     # needs common * (100 + p) >= p * (size + other size), which bounds the other size.
     most = F.col("size") - F.col("pos") + F.col("matches") - 1
-    # Counting rows instead of classes also keeps shingles that only copies share, but shuffles fewer bytes.
-    listed = index.where("id is not null")
-    held = listed.select(F.explode("prefix").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    listed = index.where("matches > 0")
+    listed = _one_per_class(listed, listed)
+    held = (listed.select(F.explode("prefix").alias("token")).select(F.col("token").bitwiseAND((1 << _COUNTED_BITS) - 1).alias("token"))
+            .groupBy("token").agg(F.count(F.lit(1)).alias("n")))
     maybe_shared = _maybe_shared(spark, _bit_table(held.where("n > 1").select("token")))
     entries = (listed.select("class", "size", "matches", maybe_shared("prefix").alias("found"))
                .select("class", "size", "matches", F.inline("found"))
@@ -270,19 +279,21 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                        (F.floor(most * (100 + percent) / percent + 1e-6) - F.col("size")).alias("widest")))
     # The head is the class with the fewest rarer shingles: in a group of edited copies, the original.
     head = F.min(F.struct("pos", "class", "size", "widest")).over(Window.partitionBy("token"))
-    several = F.count(F.lit(1)).over(Window.partitionBy("token")) > 1
-    postings = saved(entries.repartition("token").distinct().withColumns({"head": head, "several": several}).where("several").drop("several"), "postings")
+    sharers = F.count(F.lit(1)).over(Window.partitionBy("token"))
+    postings = saved(entries.repartition("token").distinct().withColumns({"head": head, "sharers": sharers})
+                     .where(F.col("class") != F.col("head.class")), "postings")
 
     first = index.where("id is not null and class is not null").groupBy("class").agg(F.min("id").alias("id"))
 
     def fits(x: str, y: str):
         return (F.col(f"{x}.size") <= F.col(f"{y}.widest")) & (F.col(f"{y}.size") <= F.col(f"{x}.widest"))
 
-    to_heads = (postings.where((F.col("class") != F.col("head.class")) & (F.col("size") <= F.col("head.widest")) & (F.col("head.size") <= F.col("widest")))
+    to_heads = (postings.where((F.col("size") <= F.col("head.widest")) & (F.col("head.size") <= F.col("widest")))
                 .select(F.col("head.class").alias("a"), F.col("class").alias("b")).distinct())
     links = _verified(to_heads, index, texts, k, percent)
     grouped = connected(links)
-    placed = (postings.join(grouped, postings["class"] == grouped.node, "left")
+    # Every fitting pair with a head has been compared, so only pairs among the others are left.
+    placed = (postings.where("sharers > 2").join(grouped, postings["class"] == grouped.node, "left")
               .select("token", "class", "size", "matches", "widest", F.coalesce("label", "class").alias("label")))
     across = (placed.alias("x").join(placed.alias("y"), (F.col("x.token") == F.col("y.token"))
                                      & (F.col("x.class") < F.col("y.class"))
