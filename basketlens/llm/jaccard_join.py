@@ -139,44 +139,52 @@ def _is_set(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return table[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 == 1
 
 
-def _maybe_shared(spark: SparkSession, table: np.ndarray):
-    """A function from a prefix to the positions and shingles that the table holds."""
-    shared = spark.sparkContext.broadcast(table)
+def _maybe_shared(spark: SparkSession, table: np.ndarray, copies: np.ndarray):
+    """A function from a prefix and its row's hashed (id, key) to the positions and shingles
+    that the table holds. Only rows in ``copies`` have any, so that one task needs one Python worker."""
+    shared, picked = spark.sparkContext.broadcast(table), spark.sparkContext.broadcast(copies)
 
-    def find_in(prefixes: pa.Array) -> pa.Array:
+    def find_in(prefixes: pa.Array, keys: pa.Array) -> pa.Array:
         tokens = prefixes.flatten().to_numpy()
         ends = np.concatenate(([0], np.cumsum(pc.list_value_length(prefixes).to_numpy()))).astype(np.int64)
         kept = np.flatnonzero(_is_set(shared.value, tokens))
         row = np.searchsorted(ends, kept, side="right") - 1
+        of_copy = _is_set(picked.value, keys.to_numpy())[row]
+        kept, row = kept[of_copy], row[of_copy]
         found = pa.StructArray.from_arrays([pa.array(kept - ends[row], pa.int32()), pa.array(tokens[kept])], ["pos", "token"])
         return pa.ListArray.from_arrays(np.searchsorted(kept, ends).astype(np.int32), found)
 
-    def find(prefixes: pa.Array) -> pa.Array:
-        return pa.concat_arrays([find_in(prefixes.slice(i, 500)) for i in range(0, max(1, len(prefixes)), 500)])
+    def find(prefixes: pa.Array, keys: pa.Array) -> pa.Array:
+        return pa.concat_arrays([find_in(prefixes.slice(i, 500), keys.slice(i, 500)) for i in range(0, max(1, len(prefixes)), 500)])
 
     return F.arrow_udf(find, "array<struct<pos: int, token: bigint>>")
 
 
-def _one_per_class(rows: DataFrame, copies: DataFrame) -> DataFrame:
-    """The ``rows`` (id, key, ...) of one copy of each class in ``copies`` (id, key, class), and a few others."""
+def _one_per_class(copies: DataFrame) -> np.ndarray:
+    """Bit table of the hashed (id, key) of one copy of each class in ``copies``."""
     of = copies.groupBy("class").agg(F.min(F.struct("id", "key")).alias("of"))
-    table = rows.sparkSession.sparkContext.broadcast(_bit_table(of.select(F.xxhash64("of.id", "of.key").alias("picked"))))
-    picked = F.arrow_udf(lambda keys: pa.array(_is_set(table.value, keys.to_numpy())), "boolean")
-    return rows.where(picked(F.xxhash64("id", "key")))
+    return _bit_table(of.select(F.xxhash64("of.id", "of.key").alias("picked")))
+
+
+def _picked(spark: SparkSession, table: np.ndarray):
+    """Whether a row's hashed (id, key) is in the table: true for the copies put there and a few others."""
+    shared = spark.sparkContext.broadcast(table)
+    return F.arrow_udf(lambda keys: pa.array(_is_set(shared.value, keys.to_numpy())), "boolean")(F.xxhash64("id", "key"))
 
 
 def _texts_of(pairs: DataFrame, index: DataFrame, texts: DataFrame) -> DataFrame:
     """One text of each class that occurs in pairs (a, b), and a few others. A table of
     hashes picks them where they are read, so no text is moved for it at any size."""
     paired = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    return _one_per_class(texts, index.where("id is not null").join(paired, "class", "left_semi")).select("text")
+    copies = _one_per_class(index.where("id is not null").join(paired, "class", "left_semi"))
+    return texts.where(_picked(texts.sparkSession, copies)).select("text")
 
 
 def _class_of(k: int):
     return F.arrow_udf(lambda texts: pa.array([_class_id(shingle_set(text.as_py(), k)) for text in texts], pa.int64()), "bigint")
 
 
-@lru_cache(64)
+@lru_cache(16)
 def _recent_set(text: bytes, k: int) -> np.ndarray:
     return shingle_set(text, k)
 
@@ -269,11 +277,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # needs common * (100 + p) >= p * (size + other size), which bounds the other size.
     most = F.col("size") - F.col("pos") + F.col("matches") - 1
     listed = index.where("matches > 0")
-    listed = _one_per_class(listed, listed)
-    held = (listed.select(F.explode("prefix").alias("token")).select(F.col("token").bitwiseAND((1 << _COUNTED_BITS) - 1).alias("token"))
+    copies = _one_per_class(listed)
+    held = (listed.where(_picked(spark, copies)).select(F.explode("prefix").alias("token")).select(F.col("token").bitwiseAND((1 << _COUNTED_BITS) - 1).alias("token"))
             .groupBy("token").agg(F.count(F.lit(1)).alias("n")))
-    maybe_shared = _maybe_shared(spark, _bit_table(held.where("n > 1").select("token")))
-    entries = (listed.select("class", "size", "matches", maybe_shared("prefix").alias("found"))
+    maybe_shared = _maybe_shared(spark, _bit_table(held.where("n > 1").select("token")), copies)
+    entries = (listed.select("class", "size", "matches", maybe_shared("prefix", F.xxhash64("id", "key")).alias("found"))
                .select("class", "size", "matches", F.inline("found"))
                .select("token", "class", "size", "matches", "pos",
                        (F.floor(most * (100 + percent) / percent + 1e-6) - F.col("size")).alias("widest")))

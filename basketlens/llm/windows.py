@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 
-_BLOCK_WORDS = 1 << 17
+_BLOCK_WORDS = 1 << 14
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _FINISH = np.uint64(0xFF51AFD7ED558CCD)
 _SHIFT = np.uint64(32)
