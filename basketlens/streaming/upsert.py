@@ -55,7 +55,7 @@ def _latest_snapshot(spark: SparkSession, path: str, before: int | None = None)
     return stored.agg(F.max(BATCH_COL)).first()[0]
 
 
-def _stored(spark: SparkSession, path: str, schema=None, before: int | None = None) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, schema=None, before: int | None = None) -> DataFrame:
     """Batch partitions after the newest snapshot, plus that snapshot
     (only batches before ``before`` when it is given)."""
     reader = spark.read
@@ -79,7 +79,7 @@ def read_current(spark: SparkSession, path: str, keys: list[str], schema=None,
     ``max_by`` keeps the aggregation partial per task, so a key updated in
     many batches is combined map-side before the shuffle.
     """
-    stored = _stored(spark, path, schema, before)
+    stored = read_stored(spark, path, schema, before)
     values = [c for c in stored.columns if c not in keys and c != BATCH_COL]
     latest = stored.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_row"))
@@ -127,7 +127,7 @@ def write_row_sets(rows: DataFrame, touched_keys: DataFrame, keys: list[str], ba
 
 def read_row_sets(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Rows of each key's latest batch (NULL key values compare equal)."""
-    stored = _stored(spark, path)
+    stored = read_stored(spark, path)
     latest = F.max(BATCH_COL).over(Window.partitionBy(*keys))
     return (stored.withColumn("_latest", latest)
             .where((F.col(BATCH_COL) == F.col("_latest")) & ~F.col(TOMBSTONE_COL))

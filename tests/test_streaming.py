@@ -171,6 +171,18 @@ def test_ingest_quarantines_and_drops_redelivered_rows(spark, feed):
         "null_visit_id", "null_visit_id", "unknown_event_type"]
 
 
+def test_clean_events_keep_the_earliest_copy_without_state_per_event(spark, feed, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    types = spark.createDataFrame([(1,)], "event_type int")
+    copy = lambda page, hour: ("a", "k1", page, 1, 1, ts(10, 9), ts(10, hour))
+    waves = [[copy(1, 12), copy(None, 12)], [copy(1, 11), copy(None, 13)], [copy(1, 14)], [copy(1, 10), copy(1, 15)]]
+    result = two_waves(spark, feed, waves, schemas.WEB_EVENTS, lambda f: jobs.run_ingest_web_events(
+        spark, f["landing"], types, f["out"], f["checkpoint"]))
+    assert rows_of(result) == normalize([copy(1, 10), copy(None, 12)])
+    assert os.path.isdir(os.path.join(feed["out"], "clean_changes_snapshots"))
+    assert not os.path.exists(os.path.join(feed["checkpoint"], "clean", "state"))
+
+
 def test_watermarked_hours_drop_rows_later_than_the_allowance(spark, feed):
     on_time = [("v1", "k1", 1, 1, 1, ts(10, 9, 10), ts(10, 9, 10)),
                ("v2", "k2", 1, 1, 1, ts(10, 9, 50), ts(10, 9, 50)),
