@@ -131,6 +131,23 @@ def test_product_funnel_follows_late_purchases(spark, feed):
     assert rows_of(result) == rows_of(want, result.columns)
 
 
+def test_product_funnel_takes_back_single_adds_without_python_state(spark, feed):
+    pages = pages_df(spark)
+    add = lambda visit, page, hour: (visit, "k1", page, 2, 2, ts(10, hour), ts(10, hour))
+    buy = lambda visit, hour: (visit, "k1", 13, 3, 9, ts(10, hour), ts(10, hour))
+    waves = [[add("a", 2, 9), add("b", 2, 9), add("b", 3, 9), add(None, 3, 9)], [add("a", 2, 10), buy("b", 10), buy("b", 10)],
+             [add("a", 2, 11), add("b", 3, 11), buy("a", 11), buy(None, 11)], [buy("b", 12), add("a", 3, 12), add("c", 2, 12), add("c", 2, 12)]]
+    for n, wave in enumerate(waves, 1):
+        result = two_waves(spark, feed, [wave], schemas.WEB_EVENTS, lambda f: jobs.run_product_funnel(
+            spark, f["landing"], pages, f["out"], f["checkpoint"]))
+        want = funnel.product_funnel(events_df(spark, sum(waves[:n], [])), pages)
+        got = {r.product: r for r in result.collect()}
+        assert all(got[r.product] == r for r in want.select(*result.columns).collect() if r.product in got)
+        assert {r.product for r in want.collect() if r.cart_adds} == {p for p in got if got[p].cart_adds}
+    state = spark.read.format("state-metadata").load(feed["checkpoint"])
+    assert {r.operatorName for r in state.select("operatorName").collect()} == {"stateStoreSave"}
+
+
 def test_checkout_abandonment_running_counts(spark, feed):
     result = two_waves(spark, feed, [WAVE_1, WAVE_2], schemas.WEB_EVENTS,
                        lambda f: jobs.run_checkout_abandonment(spark, f["landing"], f["out"], f["checkpoint"]))
