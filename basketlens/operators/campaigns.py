@@ -106,6 +106,15 @@ def _in_window(t: F.Column, whole_end_day: bool) -> F.Column:
     return (F.col("start_date") <= t) & (t <= F.col("end_date"))
 
 
+def match_campaigns(visits: DataFrame, campaigns: DataFrame, how: str = "inner",
+                    whole_end_day: bool = False) -> DataFrame:
+    """Join visits to the campaigns whose window holds their start. With ``how="left"``
+    every other visit stays once, with a NULL ``_day``."""
+    t = F.col("visit_start_time")
+    return visits.join(campaign_days(campaigns, whole_end_day),
+                       (F.to_date(t) == F.col("_day")) & _in_window(t, whole_end_day), how)
+
+
 def campaign_visits(visits: DataFrame, campaigns: DataFrame, keep_unattributed: bool = False,
                     whole_end_day: bool = False) -> DataFrame:
     """Visit summaries with the name of every campaign whose window holds the start.
@@ -116,13 +125,9 @@ def campaign_visits(visits: DataFrame, campaigns: DataFrame, keep_unattributed:
     ``whole_end_day=True`` lets a campaign run until the midnight after its
     end date.
     """
-    days = campaign_days(campaigns, whole_end_day)
-    t = F.col("visit_start_time")
     if keep_unattributed:
         visits = visits.where(F.col("visit_id").isNotNull())
-    cond = (F.to_date(t) == F.col("_day")) & _in_window(t, whole_end_day)
-    how = "left" if keep_unattributed else "inner"
-    return (visits.join(days, cond, how)
+    return (match_campaigns(visits, campaigns, "left" if keep_unattributed else "inner", whole_end_day)
             .select(*VISIT_COLUMNS, "campaign_name"))
 
 

@@ -119,7 +119,13 @@ def write_row_sets(rows: DataFrame, touched_keys: DataFrame, keys: list[str], ba
             tombs = tombs.withColumn(field.name, F.lit(None).cast(field.dataType))
     out = (rows.withColumn(TOMBSTONE_COL, F.lit(False))
            .unionByName(tombs.select(*rows.columns).withColumn(TOMBSTONE_COL, F.lit(True))))
-    write_changes(out, batch_id, path)
+    write_marked_rows(out, keys, batch_id, path, every)
+
+
+def write_marked_rows(rows: DataFrame, keys: list[str], batch_id: int, path: str, every: int = COMPACT_EVERY) -> None:
+    """``write_row_sets`` for rows that hold the tombstones already: each touched key has
+    its new rows, or else at least one row with ``TOMBSTONE_COL`` set."""
+    write_changes(rows, batch_id, path)
     if batch_id > 0 and batch_id % every == 0:
         current = read_row_sets(rows.sparkSession, path, keys)
         write_changes(current.withColumn(TOMBSTONE_COL, F.lit(False)), batch_id, snapshot_path(path))
