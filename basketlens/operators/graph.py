@@ -122,10 +122,14 @@ def _neumann(start: DataFrame, matrix: DataFrame, step, tol: float, max_rounds:
 
 
 def transition_probabilities(events: DataFrame) -> DataFrame:
-    """(i, j, v): share of page i's outgoing transitions that go to page j."""
-    w = page_transitions(events).select(F.col("from_page_id").alias("i"),
-                                        F.col("to_page_id").alias("j"),
-                                        F.col("transitions").cast("double").alias("w"))
+    """(i, j, v): share of page i's outgoing transitions that go to page j.
+
+    The counts, one row per page pair, are checkpointed: their users read them
+    many times, and each time would pass over all events again.
+    """
+    w = _cut(page_transitions(events).select(F.col("from_page_id").alias("i"),
+                                             F.col("to_page_id").alias("j"),
+                                             F.col("transitions").cast("double").alias("w")))
     out = w.groupBy("i").agg(F.sum("w").alias("_out"))
     return w.join(out, "i").select("i", "j", (F.col("w") / F.col("_out")).alias("v"))
 

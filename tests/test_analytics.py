@@ -2,6 +2,7 @@
 references: DuckDB counts, a union-find, numpy iterations and held-out scores.
 """
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -252,3 +253,21 @@ def test_recommendations_beat_popularity_on_held_out_adds(spark, sf001):
     assert hits >= popular_hits * 0.9, (hits, popular_hits, with_recs.count())
     per_user = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("r"))
     assert per_user.where((F.col("n") > 5) | (F.col("r") > 5)).count() == 0
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _few_events(spark):
+    """Made-up visits: "a" views a page twice and buys, "b" only reaches the checkout."""
+    at = lambda minute: dt.datetime(2024, 2, 10, 9, minute)
+    return spark.createDataFrame(
+        [("a", "k", 2, 1, 1, at(0), at(0)), ("a", "k", 2, 1, 2, at(1), at(1)), ("a", "k", None, 2, 3, at(2), at(2)),
+         ("a", "k", 13, 3, 4, at(9), at(9)), ("b", "k", 12, 1, 1, at(5), at(5))], schemas.WEB_EVENTS)
+
+
+def test_transition_probabilities_pass_over_the_events_once(spark):
+    p = graph.transition_probabilities(_few_events(spark))
+    assert "visit_id" not in _plan(p)
+    assert [tuple(r) for r in p.orderBy("i", "j").collect()] == [(2, 2, 1.0)]
