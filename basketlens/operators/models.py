@@ -35,29 +35,26 @@ def visit_features(events: DataFrame, codes: EventCodes = DEFAULT_CODES) -> Data
     Features use only rows that are not purchases and not on the checkout or
     confirmation pages, so they are known before the visit decides.
     """
-    visits = events.where(F.col("visit_id").isNotNull())
-    label = visits.groupBy("visit_id").agg(
-        F.max((F.col("event_type") == codes.purchase).cast("int")).alias("label"))
-    before = visits.where((F.col("event_type") != codes.purchase)
-                          & ~F.coalesce(F.col("page_id").isin(codes.checkout_page, codes.confirmation_page),
-                                        F.lit(False)))
-    etype = F.col("event_type")
-    feats = before.groupBy("visit_id").agg(
-        F.count(F.lit(1)).cast("double").alias("n_events"),
-        count_where(etype == codes.view).cast("double").alias("n_views"),
-        count_where(etype == codes.cart_add).cast("double").alias("n_adds"),
-        count_where(etype == codes.impression).cast("double").alias("n_impressions"),
-        count_where(etype == codes.click).cast("double").alias("n_clicks"),
-        F.count_distinct(F.when(etype == codes.view, F.col("page_id"))).cast("double")
-        .alias("n_products_viewed"),
-        F.count_distinct(F.when(etype == codes.cart_add, F.col("page_id"))).cast("double")
-        .alias("n_products_added"),
-        (F.timestamp_diff("SECOND", F.min("event_time"), F.max("event_time"))).cast("double")
+    etype, page = F.col("event_type"), F.col("page_id")
+    early = (etype != codes.purchase) & ~F.coalesce(page.isin(codes.checkout_page, codes.confirmation_page), F.lit(False))
+    before = lambda col: F.when(early, F.col(col))
+    # A visit sees few different pages, so sets of them are small; distinct counts would
+    # send each event once per count.
+    pages_with = lambda kind: F.size(F.collect_set(F.when(early & (etype == kind), page))).cast("double")
+    feats = events.where(F.col("visit_id").isNotNull()).groupBy("visit_id").agg(
+        F.max((etype == codes.purchase).cast("int")).alias("label"),
+        count_where(early).cast("double").alias("n_events"),
+        count_where(early & (etype == codes.view)).cast("double").alias("n_views"),
+        count_where(early & (etype == codes.cart_add)).cast("double").alias("n_adds"),
+        count_where(early & (etype == codes.impression)).cast("double").alias("n_impressions"),
+        count_where(early & (etype == codes.click)).cast("double").alias("n_clicks"),
+        pages_with(codes.view).alias("n_products_viewed"),
+        pages_with(codes.cart_add).alias("n_products_added"),
+        F.timestamp_diff("SECOND", F.min(before("event_time")), F.max(before("event_time"))).cast("double")
         .alias("duration_seconds"),
-        F.max("sequence_number").cast("double").alias("max_sequence"),
-        F.hour(F.min("event_time")).cast("double").alias("start_hour"))
-    feats = feats.withColumn("adds_per_view", F.col("n_adds") / (F.col("n_views") + 1.0))
-    return (label.join(feats, "visit_id", "left")
+        F.max(before("sequence_number")).cast("double").alias("max_sequence"),
+        F.hour(F.min(before("event_time"))).cast("double").alias("start_hour"))
+    return (feats.withColumn("adds_per_view", F.col("n_adds") / (F.col("n_views") + 1.0))
             .fillna(0.0, subset=PROPENSITY_FEATURES))
 
 
@@ -71,7 +68,9 @@ def purchase_propensity_model(events: DataFrame, codes: EventCodes = DEFAULT_COD
 
     Returns visit_id, label, purchase_probability for every held-out visit.
     """
-    data = visit_features(events, codes)
+    # Scaling, fitting and scoring each read the features; stored, they are computed once.
+    ensure_checkpoint_dir(events.sparkSession)
+    data = visit_features(events, codes).checkpoint()
     train = data.where(~is_holdout(F.col("visit_id")))
     holdout = data.where(is_holdout(F.col("visit_id")))
     pipeline = Pipeline(stages=[

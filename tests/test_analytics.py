@@ -271,3 +271,12 @@ def test_transition_probabilities_pass_over_the_events_once(spark):
     p = graph.transition_probabilities(_few_events(spark))
     assert "visit_id" not in _plan(p)
     assert [tuple(r) for r in p.orderBy("i", "j").collect()] == [(2, 2, 1.0)]
+
+
+def test_visit_features_take_one_shuffle(spark):
+    features = models.visit_features(_few_events(spark))
+    assert "Expand" not in _plan(features) and _plan(features).count("Exchange") == 1
+    got = {r.visit_id: r for r in features.collect()}
+    names = ["label", *models.PROPENSITY_FEATURES]
+    assert [got["a"][n] for n in names] == [1, 3.0, 2.0, 1.0, 0.0, 0.0, 1.0, 0.0, 120.0, 3.0, 9.0, 1 / 3]
+    assert [got["b"][n] for n in names] == [0] + [0.0] * 11
