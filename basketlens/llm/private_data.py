@@ -36,8 +36,8 @@ GENERATORS = [
 #: What names a credential right before its value.
 NAMED = r"(?i)(password|passwd|pwd|token|secret|credential|key)[\"']?\s?[=:]\s?[\"']?$"
 CONTEXT = 24
-#: About how many different values, named and others each, the trees are fitted
-#: on, chosen by hash.
+#: The most weight that the named values, and the others, have together in the fit. All
+#: values take part; this only keeps the far more frequent others from drowning the named.
 SAMPLE = 20_000
 #: Least share of right values that the threshold must reach on kept-back ones.
 PRECISION = 0.95
@@ -126,28 +126,27 @@ def _tree(node, candidate: Column) -> Column:
 def fit_credential_trees(candidates: DataFrame, seed: int = 0):
     """(score, threshold) from candidate spans with features and ``named``: a
     function of a candidate, and the least score that counts as a credential.
-    None if the sample holds no named or no other values."""
-    hashed = candidates.withColumn("h", F.xxhash64("print", *FEATURES))
-    # Named values can be rare and copies many, so both labels have a share of their own and each value counts once.
-    shares = {r["named"]: min(1.0, SAMPLE / max(1, r["n"]))
-              for r in hashed.groupBy("named").agg(F.approx_count_distinct("h").alias("n")).collect()}
-    if len(shares) < 2:
+    Both come from all candidates. None if there are no named or no other values."""
+    # Copies are many, so each value counts once. Values that look alike to the trees share a
+    # row with their number; a third of the values is kept back for the threshold.
+    values = candidates.select(F.xxhash64("print", *FEATURES).alias("h"), "named", *FEATURES).distinct()
+    looks = saved(values.groupBy((F.pmod("h", F.lit(3)) == 0).alias("kept_back"), "named", *FEATURES)
+                  .agg(F.count(F.lit(1)).cast("double").alias("n")), "credential-values")
+    counts = {r["named"]: r["n"] for r in looks.where(~F.col("kept_back")).groupBy("named").agg(F.sum("n").alias("n")).collect()}
+    if len(counts) < 2:
         return None
-    share = F.when(F.col("named"), shares[True]).otherwise(shares[False])
-    sample = saved(hashed.where(F.pmod("h", F.lit(1 << 40)) < share * (1 << 40)).dropDuplicates(["h", "named"])
-                   .withColumns({"label": F.col("named").cast("double"), "weight": 1 / share}), "credential-sample")
-    part = F.pmod("h", F.lit(3))
-    if sample.where(part != 0).agg(F.count_distinct("label")).first()[0] < 2:
-        return None
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample.where(part != 0)).select("features", "label")
-    model = GBTClassifier(maxIter=6, maxDepth=3, stepSize=0.3, seed=seed, maxBins=32, minInstancesPerNode=5).fit(rows.coalesce(2))
+    share = F.when(F.col("named"), min(1.0, SAMPLE / counts[True])).otherwise(min(1.0, SAMPLE / counts[False]))
+    looks = looks.withColumns({"label": F.col("named").cast("double"), "weight": F.col("n") * share})
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(looks.where(~F.col("kept_back")))
+    model = GBTClassifier(maxIter=6, maxDepth=3, stepSize=0.3, seed=seed, maxBins=32, minInstancesPerNode=5,
+                          weightCol="weight").fit(rows.select("features", "label", "weight"))
     trees = [(w, t._java_obj.rootNode()) for w, t in zip(model.treeWeights, model.trees)]
 
     def score(candidate: Column) -> Column:
         return F.round(sum((F.lit(float(w)) * _tree(root, candidate) for w, root in trees), F.lit(0.0)), 2)
 
-    tally = (sample.where(part == 0).withColumn("c", F.struct(*FEATURES)).groupBy(score(F.col("c")).alias("score"))
-             .agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).orderBy(F.desc("score")).collect())
+    tally = (looks.where("kept_back").withColumn("c", F.struct(*FEATURES)).groupBy(score(F.col("c")).alias("score"))
+             .agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy(F.desc("score")).collect())
     right = n = 0.0
     threshold = None
     for row, below in zip(tally, [*tally[1:], *tally[-1:]]):

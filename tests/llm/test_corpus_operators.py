@@ -109,6 +109,16 @@ def test_unnamed_credentials_are_found(spark):
     assert [tuple(s) for s in found.spans] == [("credential", 5, 29)]
 
 
+def test_all_values_take_part_in_the_fit(spark, monkeypatch):
+    monkeypatch.setattr(private_data, "SAMPLE", 1)
+    rng = random.Random(8)
+    secret = lambda: hashlib.sha256(str(rng.random()).encode()).hexdigest()[:24]
+    texts = [f"{prose(rng, 8)} password={secret()} and constantinopolitanisation" for _ in range(120)]
+    value = secret()
+    found = private_data.find_private_data(table(spark, [*texts, f'see "{value}" there'])).where("doc_id = 120").first()
+    assert [tuple(s) for s in found.spans] == [("credential", 5, 29)]
+
+
 def test_rare_credentials_are_learned_among_many_other_values(spark, monkeypatch):
     monkeypatch.setattr(private_data, "SAMPLE", 100)
     rng = random.Random(12)
