@@ -13,6 +13,10 @@ texts without comparing all pairs:
    shingle. That joins a large group of near copies with as many comparisons
    as it has members. Only pairs that still lie in different groups, and whose
    sizes and prefixes leave a link possible, are compared after that.
+4. Where more than ``CROWD`` classes share a shingle, those pairs are looked for
+   by a second index, in which the shingles of the head come last. Two texts that
+   have little in common but what both took from the head never meet there, so a
+   crowd of edited copies isn't paired member by member.
 """
 
 from __future__ import annotations
@@ -35,6 +39,8 @@ MAX_MATCHES = 3
 #: Common shingles whose estimated frequency orders the prefixes. The order
 #: only affects speed: any order finds the same links.
 COMMON_SHINGLES = 1 << 17
+#: Classes that share a shingle and are still paired by it alone.
+CROWD = 50
 #: Shingles among which a task looks for repeated ones.
 _TALLY = 1 << 21
 #: Bits in the sketch of a shingle set.
@@ -79,14 +85,21 @@ def _repeated(k: int):
     return run
 
 
+def _frequency(shingles: np.ndarray, common: np.ndarray, cost: np.ndarray) -> np.ndarray:
+    """Estimated frequency of each shingle; 0 for those that aren't common."""
+    if not len(common):
+        return np.zeros(len(shingles), np.int64)
+    at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+    return np.where(common[at] == shingles, cost[at], 0)
+
+
 def _prefix(shingles: np.ndarray, common: np.ndarray, cost: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """The indexed shingles, rarest first, and how many a partner must share."""
     n = len(shingles)
     least = -(-n * percent // 100)
     length, matches = n - least + 1, 1
     if len(common):
-        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-        costs = np.where(common[at] == shingles, cost[at], 0)
+        costs = _frequency(shingles, common, cost)
         order = np.argsort(costs, kind="stable")
         shingles, drawn = shingles[order], np.cumsum(costs[order])
         if drawn[length - 1]:
@@ -239,6 +252,11 @@ def _of_both(pairs: DataFrame, classes: DataFrame, value: str) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b")
 
 
+def _whole_texts(pairs: DataFrame, index: DataFrame, texts: DataFrame, k: int) -> DataFrame:
+    """(class, text) of the classes in pairs (a, b)."""
+    return _texts_of(pairs, index, texts).select(_class_of(k)("text").alias("class"), "text").dropDuplicates(["class"])
+
+
 def _verified(pairs: DataFrame, index: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes that link. Small sketches rule out most others
     before whole texts are moved. Texts are moved instead of their shingles, which take more bytes."""
@@ -246,8 +264,53 @@ def _verified(pairs: DataFrame, index: DataFrame, texts: DataFrame, k: int, perc
     sketches = _texts_of(pairs, index, texts).select(_sketch(k)("text").alias("sketch")).select("sketch.class", "sketch")
     sketches = saved(sketches.dropDuplicates(["class"]), "sketches")
     pairs = saved(_of_both(pairs, sketches, "sketch").where(_can_link(percent)("sketch_a", "sketch_b")).select("a", "b"), "pairs")
-    whole = _texts_of(pairs, index, texts).select(_class_of(k)("text").alias("class"), "text").dropDuplicates(["class"])
-    return saved(_of_both(pairs, whole, "text").where(_similar(k, percent)("text_a", "text_b")).select("a", "b"), "links")
+    return saved(_of_both(pairs, _whole_texts(pairs, index, texts, k), "text").where(_similar(k, percent)("text_a", "text_b")).select("a", "b"), "links")
+
+
+def _prefix_beside(k: int, percent: int, common: np.ndarray, cost: np.ndarray):
+    """A text's set size and prefix, in an order that puts the shingles of its head last."""
+
+    def run(heads: pa.Array, texts: pa.Array) -> pa.Array:
+        sizes, prefixes = [], []
+        for head, text in zip(heads, texts):
+            shingles, of_head = shingle_set(text.as_py(), k), _recent_set(head.as_py(), k)
+            order = np.lexsort((_frequency(shingles, common, cost), np.isin(shingles, of_head, assume_unique=True)))
+            sizes.append(len(shingles))
+            prefixes.append(shingles[order[:len(shingles) + 1 + -len(shingles) * percent // 100]])
+        ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
+        tokens = np.concatenate([*prefixes, np.empty(0, np.uint64)]).view(np.int64)
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(ends, tokens)], ["size", "prefix"])
+
+    return F.arrow_udf(run, "struct<size: bigint, prefix: array<bigint>>")
+
+
+def _widest(most, percent: int):
+    """The largest set that a text can link with if they have at most ``most`` shingles in common."""
+    return F.floor(most * (100 + percent) / percent + 1e-6) - F.col("size")
+
+
+def _fitting(entries: DataFrame, keys: list[str]) -> DataFrame:
+    """Pairs (x, y) of entries with equal ``keys`` that lie in different groups and whose sizes leave a link possible."""
+    both = [F.col(f"x.{key}") == F.col(f"y.{key}") for key in keys]
+    return entries.alias("x").join(entries.alias("y"), [
+        *both, F.col("x.class") < F.col("y.class"), F.col("x.label") != F.col("y.label"),
+        F.col("x.size") <= F.col("y.widest"), F.col("y.size") <= F.col("x.widest")])
+
+
+def _across_crowds(crowds: DataFrame, index: DataFrame, texts: DataFrame, k: int, percent: int, prefix_beside) -> DataFrame:
+    """Pairs (a, b) of classes that may link, among those (class, label) that have a crowded shingle in
+    common with the same head. Whichever order of shingles a head gives, two texts that link share
+    one in their prefixes."""
+    mixed = crowds.groupBy("head").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    members = saved(crowds.join(mixed, "head", "left_semi").select(F.col("head").alias("a"), F.col("class").alias("b"), "label"), "crowds")
+    if members.isEmpty():
+        return members.select("a", "b")
+    entries = (_of_both(members, _whole_texts(members, index, texts, k), "text")
+               .select(F.col("a").alias("head"), F.col("b").alias("class"), "label", prefix_beside("text_a", "text_b").alias("of"))
+               .select("head", "class", "label", "of.size", F.posexplode("of.prefix").alias("pos", "token"))
+               .withColumn("widest", _widest(F.col("size") - F.col("pos"), percent)))
+    return (_fitting(saved(entries, "crowd-prefixes"), ["head", "token"])
+            .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -284,7 +347,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     entries = (listed.select("class", "size", "matches", maybe_shared("prefix", F.xxhash64("id", "key")).alias("found"))
                .select("class", "size", "matches", F.inline("found"))
                .select("token", "class", "size", "matches", "pos",
-                       (F.floor(most * (100 + percent) / percent + 1e-6) - F.col("size")).alias("widest")))
+                       _widest(most, percent).alias("widest")))
     # The head is the class with the fewest rarer shingles: in a group of edited copies, the original.
     head = F.min(F.struct("pos", "class", "size", "widest")).over(Window.partitionBy("token"))
     sharers = F.count(F.lit(1)).over(Window.partitionBy("token"))
@@ -293,21 +356,20 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     first = index.where("id is not null and class is not null").groupBy("class").agg(F.min("id").alias("id"))
 
-    def fits(x: str, y: str):
-        return (F.col(f"{x}.size") <= F.col(f"{y}.widest")) & (F.col(f"{y}.size") <= F.col(f"{x}.widest"))
-
     to_heads = (postings.where((F.col("size") <= F.col("head.widest")) & (F.col("head.size") <= F.col("widest")))
                 .select(F.col("head.class").alias("a"), F.col("class").alias("b")).distinct())
     links = _verified(to_heads, index, texts, k, percent)
     grouped = connected(links)
     # Every fitting pair with a head has been compared, so only pairs among the others are left.
     placed = (postings.where("sharers > 2").join(grouped, postings["class"] == grouped.node, "left")
-              .select("token", "class", "size", "matches", "widest", F.coalesce("label", "class").alias("label")))
-    across = (placed.alias("x").join(placed.alias("y"), (F.col("x.token") == F.col("y.token"))
-                                     & (F.col("x.class") < F.col("y.class"))
-                                     & (F.col("x.label") != F.col("y.label")) & fits("x", "y"))
-              .groupBy(F.col("x.class").alias("a"), F.col("y.class").alias("b"))
-              .agg(F.count("*").alias("n"), F.min(F.least("x.matches", "y.matches")).alias("need")).where("n >= need"))
+              .select("token", "class", "size", "matches", "widest", "sharers", F.col("head.class").alias("head"),
+                      F.coalesce("label", "class").alias("label")))
+    few = (_fitting(placed.where(F.col("sharers") <= CROWD), ["token"])
+           .groupBy(F.col("x.class").alias("a"), F.col("y.class").alias("b"))
+           .agg(F.count("*").alias("n"), F.min(F.least("x.matches", "y.matches")).alias("need")).where("n >= need"))
+    crowds = placed.where(F.col("sharers") > CROWD).select("head", "class", "label").distinct()
+    crowded = _across_crowds(crowds, index, texts, k, percent, _prefix_beside(k, percent, common, cost))
+    across = few.select("a", "b").union(crowded).distinct()
     more = _verified(across, index, texts, k, percent)
     groups = connected(links.union(more))
 

@@ -38,8 +38,8 @@ def near_copies():
     return [*texts, None, "", " \n", "one two", "ONE\ntwo", "one two three", prose(rng, 30_000)]
 
 
-def test_near_duplicate_groups_equal_all_pairs(spark):
-    texts = near_copies()
+def linked_by_all_pairs(texts):
+    """(id, size of its set, smallest linked id) of each text."""
 
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
@@ -54,11 +54,39 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
             if common and 100 * common >= 75 * (len(a) + len(sets[j]) - common):
                 x, y = find(i), find(j)
                 root[max(x, y)] = min(x, y)
+    return {(i, len(s), find(i)) for i, s in enumerate(sets)}
+
+
+def test_near_duplicate_groups_equal_all_pairs(spark):
+    texts = near_copies()
     got = jaccard_join.near_duplicate_groups(table(spark, texts)).collect()
-    assert {tuple(r) for r in got} == {(i, len(s), find(i)) for i, s in enumerate(sets)}
+    assert {tuple(r) for r in got} == linked_by_all_pairs(texts)
     assert jaccard_join.near_duplicate_groups(table(spark, [])).count() == 0
 
 
+def test_crowd_of_edited_copies_is_not_paired_member_by_member(spark, monkeypatch):
+    rng = random.Random(5)
+    original, texts = prose(rng, 120).split(), []
+    for _ in range(300):  # up to 5 edits leave a copy linked with the original, more don't
+        words = list(original)
+        for at in rng.sample(range(4, 116), rng.randint(1, 8)):
+            words[at] = f"edit{rng.randrange(10**9)}"
+        texts.append(" ".join(words[:rng.choice((120, 120, 110))]))
+    texts += [" ".join([*t.split()[:-3], "another", "end"]) for t in texts[:40]]
+    paired, fitting = [], jaccard_join._fitting
+
+    def counted(*args):
+        pairs = fitting(*args)
+        paired.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_fitting", counted)
+    got = jaccard_join.near_duplicate_groups(table(spark, [" ".join(original), *texts])).collect()
+    want = linked_by_all_pairs([" ".join(original), *texts])
+    assert {tuple(r) for r in got} == want
+    assert len({group for _, _, group in want}) > 50 and sum(paired) < 10 * len(texts), paired
+
+
 def test_copy_without_id_hides_no_links(spark):
     words = prose(random.Random(4), 60).split()
     text, near = " ".join(words), " ".join([*words[:-1], "other"])
