@@ -45,7 +45,7 @@ CROWD = 50
 _TALLY = 1 << 21
 #: Bits in the sketch of a shingle set.
 _SKETCH_BITS = 4096
-#: log2 of the bits in the tables of shingles or ids that all tasks get (16 MB).
+#: log2 of the most bits in a table of shingles or ids that all tasks get (16 MB).
 _TABLE_BITS = 27
 #: Low bits of a shingle by which repeated ones are counted. Fewer bytes are
 #: shuffled that way, and a chance match only lets a single shingle through.
@@ -135,8 +135,8 @@ def _indexed(k: int, percent: int, common: np.ndarray, cost: np.ndarray):
 
 
 def _bit_table(values: DataFrame) -> np.ndarray:
-    """Bits at the hashes in ``values`` (one column, long). The table's size is fixed.
-    The more bits are set, the more other values it lets through."""
+    """Bits at the hashes in ``values`` (one column, long). The more bits are set, the more
+    other values it lets through. Few values get a small table, as every process stores a copy."""
     bit = F.col(values.columns[0]).bitwiseAND((1 << _TABLE_BITS) - 1) + 1  # Spark's first bitmap starts at 1
     parts = (values.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")))
@@ -144,11 +144,13 @@ def _bit_table(values: DataFrame) -> np.ndarray:
     for row in parts.collect():
         at = (row["part"] - 1) * len(row["bits"])
         table[at:at + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
+    while len(table) > 1 and int(np.bitwise_count(table).sum(dtype=np.int64)) * 64 <= len(table) * 4:
+        table = table[:len(table) // 2] | table[len(table) // 2:]  # the same hashes without their highest bit
     return table
 
 
 def _is_set(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    bits = values & ((1 << _TABLE_BITS) - 1)
+    bits = values & (len(table) * 8 - 1)
     return table[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 == 1
 
 

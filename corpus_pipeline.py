@@ -55,10 +55,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     document count once, and different texts under one id, or without an id, are
     documents of their own."""
     rows = _without_repeats(docs.withColumn("_row", F.xxhash64("doc_id", "text")))
-    groups = near_duplicate_groups(rows, id_col="_row").join(rows.select("_row", "doc_id"), "_row")
+    groups = saved(near_duplicate_groups(rows, id_col="_row").join(rows.select("_row", "doc_id"), "_row"), "groups")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
     kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    # Ids of the few rows that go are small enough to be sent to the texts, which then stay where they are.
+    dropped = saved(groups.join(kept, "_row", "left_anti").select("_row"), "near-duplicates")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

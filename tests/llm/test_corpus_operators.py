@@ -87,6 +87,14 @@ def test_crowd_of_edited_copies_is_not_paired_member_by_member(spark, monkeypatc
     assert len({group for _, _, group in want}) > 50 and sum(paired) < 10 * len(texts), paired
 
 
+def test_table_of_few_hashes_is_small(spark):
+    hashes = spark.range(2000).select(F.xxhash64("id").alias("hash"))
+    bits = jaccard_join._bit_table(hashes)
+    values = np.array([r.hash for r in hashes.collect()])
+    assert jaccard_join._is_set(bits, values).all() and len(bits) <= 1 << 15
+    assert jaccard_join._is_set(bits, values * 31 + 7).mean() < 0.05
+
+
 def test_copy_without_id_hides_no_links(spark):
     words = prose(random.Random(4), 60).split()
     text, near = " ".join(words), " ".join([*words[:-1], "other"])
