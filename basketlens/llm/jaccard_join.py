@@ -172,7 +172,8 @@ def _maybe_shared(spark: SparkSession, table: np.ndarray, copies: np.ndarray):
     def find(prefixes: pa.Array, keys: pa.Array) -> pa.Array:
         return pa.concat_arrays([find_in(prefixes.slice(i, 500), keys.slice(i, 500)) for i in range(0, max(1, len(prefixes)), 500)])
 
-    return F.arrow_udf(find, "array<struct<pos: int, token: bigint>>")
+    # Otherwise a filter on empty results would look for them a second time.
+    return F.arrow_udf(find, "array<struct<pos: int, token: bigint>>").asNondeterministic()
 
 
 def _one_per_class(copies: DataFrame) -> np.ndarray:
@@ -187,16 +188,19 @@ def _picked(spark: SparkSession, table: np.ndarray):
     return F.arrow_udf(lambda keys: pa.array(_is_set(shared.value, keys.to_numpy())), "boolean")(F.xxhash64("id", "key"))
 
 
-def _texts_of(pairs: DataFrame, index: DataFrame, texts: DataFrame) -> DataFrame:
-    """One text of each class that occurs in pairs (a, b), and a few others. A table of
-    hashes picks them where they are read, so no text is moved for it at any size."""
+def _of_paired(pairs: DataFrame, index: DataFrame, texts: DataFrame, describe, schema: str) -> DataFrame:
+    """``describe`` applied to one text of each class that occurs in pairs (a, b), and to a few others;
+    one row per class. A table of hashes picks the texts where they are read, so none is moved for it at
+    any size. Picking and describing are one step: each Python step of a task has a worker of its own in memory."""
     paired = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
     copies = _one_per_class(index.where("id is not null").join(paired, "class", "left_semi"))
-    return texts.where(_picked(texts.sparkSession, copies)).select("text")
+    shared = texts.sparkSession.sparkContext.broadcast(copies)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield describe(batch.column("text").filter(pa.array(_is_set(shared.value, batch.column("copy").to_numpy()))))
 
-def _class_of(k: int):
-    return F.arrow_udf(lambda texts: pa.array([_class_id(shingle_set(text.as_py(), k)) for text in texts], pa.int64()), "bigint")
+    return texts.select(F.xxhash64("id", "key").alias("copy"), "text").mapInArrow(run, schema).dropDuplicates(["class"])
 
 
 @lru_cache(16)
@@ -218,10 +222,10 @@ def _similar(k: int, percent: int):
     return F.arrow_udf(compare, "boolean")
 
 
-def _sketch(k: int):
-    """A text's class, its set size, and a bit for each of ``_SKETCH_BITS`` remainders that its shingles leave."""
+def _sketches(k: int):
+    """Per text its class, and a sketch: the set size and a bit for each of ``_SKETCH_BITS`` remainders that its shingles leave."""
 
-    def run(texts: pa.Array) -> pa.Array:
+    def run(texts: pa.Array) -> pa.RecordBatch:
         classes, sizes, sketches = [], [], []
         for text in texts:
             shingles, bits = shingle_set(text.as_py(), k), np.zeros(_SKETCH_BITS, bool)
@@ -229,10 +233,10 @@ def _sketch(k: int):
             classes.append(_class_id(shingles))
             sizes.append(len(shingles))
             sketches.append(np.packbits(bits).tobytes())
-        return pa.StructArray.from_arrays([pa.array(classes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())],
-                                           ["class", "size", "bits"])
+        sketch = pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())], ["size", "bits"])
+        return pa.record_batch([pa.array(classes, pa.int64()), sketch], ["class", "sketch"])
 
-    return F.arrow_udf(run, "struct<class: bigint, size: bigint, bits: binary>")
+    return run
 
 
 def _can_link(percent: int):
@@ -256,15 +260,15 @@ def _of_both(pairs: DataFrame, classes: DataFrame, value: str) -> DataFrame:
 
 def _whole_texts(pairs: DataFrame, index: DataFrame, texts: DataFrame, k: int) -> DataFrame:
     """(class, text) of the classes in pairs (a, b)."""
-    return _texts_of(pairs, index, texts).select(_class_of(k)("text").alias("class"), "text").dropDuplicates(["class"])
+    named = lambda found: pa.record_batch([pa.array([_class_id(shingle_set(text.as_py(), k)) for text in found], pa.int64()), found], ["class", "text"])
+    return _of_paired(pairs, index, texts, named, "class long, text binary")
 
 
 def _verified(pairs: DataFrame, index: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes that link. Small sketches rule out most others
     before whole texts are moved. Texts are moved instead of their shingles, which take more bytes."""
     pairs = saved(pairs.select("a", "b"), "candidates")
-    sketches = _texts_of(pairs, index, texts).select(_sketch(k)("text").alias("sketch")).select("sketch.class", "sketch")
-    sketches = saved(sketches.dropDuplicates(["class"]), "sketches")
+    sketches = saved(_of_paired(pairs, index, texts, _sketches(k), "class long, sketch struct<size: long, bits: binary>"), "sketches")
     pairs = saved(_of_both(pairs, sketches, "sketch").where(_can_link(percent)("sketch_a", "sketch_b")).select("a", "b"), "pairs")
     return saved(_of_both(pairs, _whole_texts(pairs, index, texts, k), "text").where(_similar(k, percent)("text_a", "text_b")).select("a", "b"), "links")
 
@@ -283,7 +287,7 @@ def _prefix_beside(k: int, percent: int, common: np.ndarray, cost: np.ndarray):
         tokens = np.concatenate([*prefixes, np.empty(0, np.uint64)]).view(np.int64)
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(ends, tokens)], ["size", "prefix"])
 
-    return F.arrow_udf(run, "struct<size: bigint, prefix: array<bigint>>")
+    return F.arrow_udf(run, "struct<size: bigint, prefix: array<bigint>>").asNondeterministic()
 
 
 def _widest(most, percent: int):

@@ -87,6 +87,19 @@ def test_crowd_of_edited_copies_is_not_paired_member_by_member(spark, monkeypatc
     assert len({group for _, _, group in want}) > 50 and sum(paired) < 10 * len(texts), paired
 
 
+def test_stage_of_the_near_duplicate_join_needs_one_python_worker_a_task(spark, monkeypatch):
+    plans, saved = [], jaccard_join.saved
+
+    def kept(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return saved(df, name)
+
+    monkeypatch.setattr(jaccard_join, "saved", kept)
+    got = jaccard_join.near_duplicate_groups(table(spark, near_copies())).collect()
+    steps = [len(re.findall("ArrowEvalPython|MapInArrow", stage)) for plan in plans for stage in plan.split("Exchange")]
+    assert got and max(steps) == 1, steps
+
+
 def test_table_of_few_hashes_is_small(spark):
     hashes = spark.range(2000).select(F.xxhash64("id").alias("hash"))
     bits = jaccard_join._bit_table(hashes)
