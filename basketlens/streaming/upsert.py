@@ -14,12 +14,16 @@ partitions are left in place for the storage's retention policy to expire.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH_COL = "_batch"
 COMPACT_EVERY = 50
+#: Rows that one task sorts at most, about, to find the latest of each key.
+TASK_ROWS = 500_000
 
 
 def write_changes(df: DataFrame, batch_id: int, path: str) -> None:
@@ -71,15 +75,26 @@ def read_stored(spark: SparkSession, path: str, schema=None, before: int | None
     return base.unionByName(stored.where(F.col(BATCH_COL) > snap), allowMissingColumns=True)
 
 
+def _dealt(stored: DataFrame, keys: list[str]) -> DataFrame:
+    """``stored`` with all rows of a key in one partition. Larger tables get more partitions, so
+    that a task's memory doesn't grow with them. Small ones stay as they are: there, tasks combine
+    a key's rows before the shuffle."""
+    rows = stored.count()
+    if rows <= TASK_ROWS:
+        return stored
+    fewest = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored.repartition(max(fewest, math.ceil(rows / TASK_ROWS)), *keys)
+
+
 def read_current(spark: SparkSession, path: str, keys: list[str], schema=None,
                  before: int | None = None) -> DataFrame:
     """Latest row per key over all stored batches (NULL keys compare equal),
     or over the batches before ``before`` (the state a replayed batch starts from).
 
-    ``max_by`` keeps the aggregation partial per task, so a key updated in
-    many batches is combined map-side before the shuffle.
+    ``max_by`` keeps the aggregation partial per task, so in a small table a key
+    updated in many batches is combined map-side before the shuffle.
     """
-    stored = read_stored(spark, path, schema, before)
+    stored = _dealt(read_stored(spark, path, schema, before), keys)
     values = [c for c in stored.columns if c not in keys and c != BATCH_COL]
     latest = stored.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_row"))
@@ -133,7 +148,7 @@ def write_marked_rows(rows: DataFrame, keys: list[str], batch_id: int, path: str
 
 def read_row_sets(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Rows of each key's latest batch (NULL key values compare equal)."""
-    stored = read_stored(spark, path)
+    stored = _dealt(read_stored(spark, path), keys)
     latest = F.max(BATCH_COL).over(Window.partitionBy(*keys))
     return (stored.withColumn("_latest", latest)
             .where((F.col(BATCH_COL) == F.col("_latest")) & ~F.col(TOMBSTONE_COL))

@@ -249,6 +249,21 @@ def test_snapshots_keep_reads_equal_to_the_full_history(spark, feed):
     assert got_sets == normalize([("b", 7), ("c", 1), (None, 6), ("d", 1)])
 
 
+def test_latest_rows_are_picked_in_partitions_of_bounded_size(spark, feed, monkeypatch):
+    from basketlens.streaming import upsert
+    path, sets = os.path.join(feed["out"], "many"), os.path.join(feed["out"], "many-sets")
+    for batch_id in (0, 1):
+        df = spark.range(40).select(F.when(F.col("id") > 0, F.concat(F.lit("k"), "id")).alias("k"), (F.col("id") + batch_id).alias("n"))
+        upsert.upsert_batch(df, batch_id, path, ["k"])
+        upsert.write_row_sets(df, df.select("k"), ["k"], batch_id, sets)
+    want = normalize([(f"k{i}" if i else None, i + 1) for i in range(40)])
+    monkeypatch.setattr(upsert, "TASK_ROWS", 4)
+    for read, stored, partitions in ((upsert.read_current, path, 20), (upsert.read_row_sets, sets, 40)):
+        current = read(spark, stored, ["k"])
+        assert rows_of(current, ["k", "n"]) == want
+        assert current.rdd.getNumPartitions() == partitions
+
+
 def test_hourly_purchase_rate_follows_late_purchases(spark, feed):
     result = two_waves(spark, feed, [WAVE_1, WAVE_2], schemas.WEB_EVENTS,
                        lambda f: jobs.run_hourly_purchase_rate(spark, f["landing"], f["out"], f["checkpoint"]))
